@@ -25,17 +25,17 @@ def _norm(v):
         return bytes(v)
     if isinstance(v, datetime):
         return v.replace(tzinfo=None)
+    if hasattr(v, "asDict"):
+        return tuple(sorted((k, _norm(x)) for k, x in v.asDict(recursive=False).items()))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
     return v
 
 
 def rows_of(df):
-    return [tuple(_norm(x) for x in r) for r in df.collect()]
+    return [tuple(_norm(x) for x in tuple(r)) for r in df.collect()]
 
 
 def key(row):
