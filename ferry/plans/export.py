@@ -23,6 +23,7 @@ from ferry.functions.codes import leading_code, second_label
 from ferry.functions.names import package_name, sql_package_name
 from ferry.operators.lookups import subtype_by_type
 from ferry.operators.ranking import greatest_row
+from ferry.session import checkpoint_root
 from ferry.sources.tables import Tables
 
 #: Statuses that mean "not yet sent" (exact match), as the platform leaves them.
@@ -91,10 +92,15 @@ def plan_export(
     route: Route = ROUTE_B,
     n: int = BATCH_SIZE,
 ) -> DataFrame:
-    """The next export batch with subtype, package name, codes and reject reason."""
-    batch = take_batch(export_candidates(filings, attachments, route), route, n)
+    """The next export batch with subtype, package name, codes and reject reason.
+
+    The batch (at most ``n`` rows) is checkpointed once, so the lookups that
+    decorate it do not recompute the top-n over the staging tables.
+    """
+    checkpoint_root(filings.sparkSession)
+    batch = take_batch(export_candidates(filings, attachments, route), route, n).checkpoint()
     subtypes = subtype_by_type(filing_types, subtype_links).withColumnRenamed("name", "filing_type")
-    names = greatest_names(attachment_names, batch.select("file_id"))
+    names = greatest_names(attachment_names, F.broadcast(batch.select("file_id")))
     planned = batch.join(subtypes, "filing_type", "left").join(names, "file_id", "left")
     subtype = F.coalesce(F.col("subtype"), F.lit(""))
     bl_code = leading_code(F.col("business_line"))

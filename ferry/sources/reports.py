@@ -108,12 +108,27 @@ _XML_OPTIONS = {
 _ROOT_IS_RECORDS = r"^\s*(<\?xml[^>]*\?>\s*)?<Records[\s/>]"
 
 
+def spread(pages: DataFrame) -> DataFrame:
+    """Pages spread over the cluster's parallelism when the scan gives fewer tasks.
+
+    A page is large and costly to parse, and a table of few files can arrive as a
+    single partition; then the pages are shuffled round-robin so the parse runs in
+    parallel. A scan that is already split finely is left as it is (no shuffle).
+    """
+    target = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < target:
+        return pages.repartition(target)
+    return pages
+
+
 def parse_pages(pages: DataFrame, depth: int = MAX_DEPTH) -> DataFrame:
     """Every page with its parsed document ``doc`` and a reject ``reason`` (null if accepted).
 
     The parse sits under a one-row ``inline`` so that it is evaluated once per page
     even when later filters and projections refer to it several times.
     """
+    if not pages.isStreaming:
+        pages = spread(pages.select(*PAGE_COLUMNS, "body"))
     body = F.col("body")
     doc = F.from_xml(body, page_schema(depth), _XML_OPTIONS)
     parsed = pages.select(*PAGE_COLUMNS, "body", F.inline(F.array(F.struct(doc.alias("doc")))))
