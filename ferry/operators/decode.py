@@ -35,20 +35,21 @@ def _text(x: Column) -> Column:
 def field_rows(records: DataFrame, types: Sequence[str] | None = None) -> DataFrame:
     """One row per named field of every record at any depth.
 
-    Columns: ``page_id``, ``top_position``, ``record_id``, ``level_id``, ``name``,
-    ``type`` (text) and the raw element ``f``. Fields whose guid the page does not
-    define are dropped.
+    Columns: ``page_id``, ``report``, ``top_position``, ``record_id``, ``level_id``,
+    ``name``, ``type`` (text) and the raw element ``f``. Fields whose guid the page
+    does not define are dropped.
     """
-    nodes = records.select("page_id", F.col("position").alias("top_position"), "names", F.explode("nodes").alias("n"))
+    nodes = records.select("page_id", "report", F.col("position").alias("top_position"), "names", F.explode("nodes").alias("n"))
     fields = nodes.select(
         "page_id",
+        "report",
         "top_position",
         F.col("n.content_id").alias("record_id"),
         F.col("n.level_id").alias("level_id"),
         F.explode(named_fields(F.col("n.fields"), F.col("names"))).alias("t"),
     )
     out = fields.select(
-        "page_id", "top_position", "record_id", "level_id", F.col("t.name").alias("name"), F.col("t.f._type").alias("type"), F.col("t.f").alias("f")
+        "page_id", "report", "top_position", "record_id", "level_id", F.col("t.name").alias("name"), F.col("t.f._type").alias("type"), F.col("t.f").alias("f")
     )
     if types is not None:
         out = out.filter(F.col("type").isin(*types))

@@ -170,7 +170,7 @@ def field_names(doc: Column) -> Column:
     )
     entry = F.transform(
         first,
-        lambda d: F.struct(d["_guid"].alias("key"), F.struct(d["_id"].try_cast("bigint").alias("field_id"), d["_name"].alias("name")).alias("value")),
+        lambda d: F.struct(d["_guid"].alias("key"), F.struct(d["_id"].try_cast("bigint").alias("field_id"), d["_name"].alias("name"), d["_alias"].alias("alias")).alias("value")),
     )
     return F.map_from_entries(entry)
 
