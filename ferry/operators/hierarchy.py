@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ferry.session import checkpoint_root
 
-#: Levels after which a path is considered cyclic and left unresolved.
+#: Levels after which resolution stops; a cyclic value list gives paths of this depth.
 MAX_DEPTH = 64
 
 _CHECKPOINT_EVERY = 8
