@@ -42,29 +42,61 @@ def _as_of(as_of: str) -> Column:
     return F.lit(as_of).cast("timestamp_ntz")
 
 
-def filing_copies(pages: DataFrame) -> DataFrame:
-    """Every decoded copy of every filing, children merged into the parent.
-
-    Columns: ``filing_id``, ``case_id`` and the text fields, ``files`` (the listed
-    ``(file_id, file_name)`` in document order), and the copy order columns.
+def decode_filing_pages(pages: DataFrame) -> DataFrame:
+    """Every record of the filing report decoded into a flat copy, children merged
+    into the parent, and one row per rejected page with its ``reason``.
+
+    Columns: the page meta, ``position``, ``reason``, ``filing_id``, ``case_id``,
+    the text fields and ``files`` (the listed ``(file_id, file_name)`` in document
+    order). Each page is parsed once; the named fields and their values are
+    projected once per record and every column is read from them.
     """
-    records = reports.top_records(pages, REPORT)
-    pairs = decode.merged_pairs()
+    records = reports.page_records(pages, REPORT)
     named = F.flatten(F.transform(F.col("nodes"), lambda n: reports.named_fields(n["fields"], F.col("names"))))
-    files = decode.listed_files(F.transform(named, lambda t: t["f"]))
-    decoded = records.select(
-        *COPY_ORDER,
+    step = records.select(*reports.PAGE_COLUMNS, "position", "reason", named.alias("_named"))
+    step = step.select(
+        *reports.PAGE_COLUMNS,
+        "position",
+        "reason",
+        reports.valued(F.col("_named")).alias("_pairs"),
+        decode.listed_files(F.transform(F.col("_named"), lambda t: t["f"])).alias("files"),
+    )
+    pairs = F.col("_pairs")
+    return step.select(
+        *reports.PAGE_COLUMNS,
+        "position",
+        "reason",
         reports.last_value(pairs, "filing_id").try_cast("bigint").alias("filing_id"),
         reports.last_value(pairs, "case_id").try_cast("bigint").alias("case_id"),
         *[F.coalesce(reports.last_value(pairs, c), F.lit("")).alias(c) for c in TEXT_FIELDS],
-        files.alias("files"),
+        "files",
     )
-    return decoded.filter(F.col("filing_id").isNotNull())
+
+
+COPY_COLUMNS = [*COPY_ORDER, "filing_id", "case_id", *TEXT_FIELDS, "files"]
+
+
+def filing_copies(pages: DataFrame) -> DataFrame:
+    """Every decoded copy of every filing (records without a filing id dropped).
+
+    Columns: ``filing_id``, ``case_id`` and the text fields, ``files``, and the copy
+    order columns.
+    """
+    decoded = decode_filing_pages(pages).filter(F.col("reason").isNull())
+    return decoded.filter(F.col("filing_id").isNotNull()).select(*COPY_COLUMNS)
+
+
+def latest_copies(decoded: DataFrame) -> DataFrame:
+    """One copy per filing of decoded pages: the latest by ``(run_id, page_no,
+    position, page_id)``. Rejected pages and records without an id are dropped
+    after the aggregation, so the decode is not repeated inside a pushed filter."""
+    copies = decoded.filter(F.col("reason").isNull()).select(*COPY_COLUMNS)
+    return last_by(copies, "filing_id", COPY_ORDER).filter(F.col("filing_id").isNotNull())
 
 
 def kept_copies(pages: DataFrame) -> DataFrame:
     """One copy per filing: the latest by ``(run_id, page_no, position, page_id)``."""
-    return last_by(filing_copies(pages), "filing_id", COPY_ORDER)
+    return latest_copies(decode_filing_pages(pages))
 
 
 def records_of(kept: DataFrame) -> DataFrame:
@@ -95,13 +127,12 @@ def upsert_names(attachment_names: DataFrame, files: DataFrame) -> DataFrame:
     return changes.upsert(attachment_names, files, "file_id", ["filing_id", "file_name"])
 
 
-def summary(pages: DataFrame, filings: DataFrame, attachments: DataFrame, kept: DataFrame) -> DataFrame:
-    """One row of run counts. The partial counts are unioned and folded in one
-    aggregation rather than joined."""
+def summary(rejected: DataFrame, filings: DataFrame, attachments: DataFrame, kept: DataFrame) -> DataFrame:
+    """One row of run counts from the rejected pages and kept copies of one load.
+    The partial counts are unioned and folded in one aggregation rather than joined."""
     kinds = changes.change_kind(kept, filings, "filing_id")
     files = files_of(kept)
     queued = files.join(attachments.select("file_id"), "file_id", "left_anti")
-    rejected = reports.rejected_pages(pages, REPORT)
     parts = (
         kinds.select(F.when(F.col("change") == "insert", "inserted").otherwise("updated").alias("metric"))
         .unionByName(queued.select(F.lit("queued").alias("metric")))
@@ -113,12 +144,18 @@ def summary(pages: DataFrame, filings: DataFrame, attachments: DataFrame, kept:
 # Jobs ------------------------------------------------------------------------------
 
 
+def decoded_pages(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Decode the filing report once and write it under ``out`` (rejected pages
+    included), so a job's later steps read the written copy instead of parsing again."""
+    return write_table(decode_filing_pages(Tables(spark, root).report_pages), f"{out}/decoded_pages")
+
+
 def filing_records(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """One decoded record per filing; pages that are not report XML go to a side table."""
-    t = Tables(spark, root)
     out = out or new_run_folder(spark, "filing_records")
-    write_table(reports.rejected_pages(t.report_pages, REPORT), f"{out}/rejected_pages")
-    return records_of(kept_copies(t.report_pages))
+    decoded = decoded_pages(spark, root, out)
+    write_table(reports.rejects_of(decoded), f"{out}/rejected_pages")
+    return records_of(latest_copies(decoded))
 
 
 def report_files(spark: SparkSession, root: str) -> DataFrame:
@@ -129,13 +166,14 @@ def report_files(spark: SparkSession, root: str) -> DataFrame:
 def sync_filings(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
     """The daily load. Writes the new filings, attachments and attachment_names
     tables, the rejected pages and the run counts under ``out``; returns the new
-    filings table as written."""
+    filings table as written. The report pages are parsed once."""
     t = Tables(spark, root)
     out = out or new_run_folder(spark, "sync_filings")
-    kept = write_table(kept_copies(t.report_pages), f"{out}/decoded_filings")
+    decoded = decoded_pages(spark, root, out)
+    kept = write_table(latest_copies(decoded), f"{out}/decoded_filings")
     files = files_of(kept)
-    write_table(reports.rejected_pages(t.report_pages, REPORT), f"{out}/rejected_pages")
-    write_table(summary(t.report_pages, t.filings, t.attachments, kept), f"{out}/run_summary")
+    rejected = write_table(reports.rejects_of(decoded), f"{out}/rejected_pages")
+    write_table(summary(rejected, t.filings, t.attachments, kept), f"{out}/run_summary")
     write_table(queue_new_files(t.attachments, files), f"{out}/attachments")
     write_table(upsert_names(t.attachment_names, files), f"{out}/attachment_names")
     return write_table(upsert_filings(t.filings, records_of(kept), as_of), f"{out}/filings")
@@ -153,10 +191,11 @@ def sync_attachment_names(spark: SparkSession, root: str) -> DataFrame:
     return upsert_names(t.attachment_names, files_of(kept_copies(t.report_pages)))
 
 
-def filings_run_summary(spark: SparkSession, root: str) -> DataFrame:
+def filings_run_summary(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Counts of one daily load: inserted, updated, queued and rejected pages."""
     t = Tables(spark, root)
-    return summary(t.report_pages, t.filings, t.attachments, kept_copies(t.report_pages))
+    decoded = decoded_pages(spark, root, out or new_run_folder(spark, "filings_run_summary"))
+    return summary(reports.rejects_of(decoded), t.filings, t.attachments, latest_copies(decoded))
 
 
 def classify_filing_changes(spark: SparkSession, root: str) -> DataFrame:

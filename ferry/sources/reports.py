@@ -207,28 +207,53 @@ def _nodes(top: Column, depth: int) -> Column:
     return F.concat(F.array(node(top, empty_path, 1)), below(top, empty_path, 2))
 
 
-def top_records(pages: DataFrame, report: str | None = None, depth: int = MAX_DEPTH) -> DataFrame:
-    """One row per top-level record of the accepted pages.
+def page_records(pages: DataFrame, report: str | None = None, depth: int = MAX_DEPTH) -> DataFrame:
+    """One row per top-level record of every accepted page, plus one row per rejected page.
+
+    Columns: page meta, ``reason`` (null on record rows), ``total``, ``names`` (the
+    page catalog map), ``position`` (1-based), ``content_id``, ``level_id``,
+    ``children`` (direct child records) and ``nodes`` (the record and its
+    descendants in document order); a rejected page's row has only its meta and
+    ``reason``. An accepted page without records gives no row.
 
-    Columns: page meta, ``total``, ``names`` (the page catalog map), ``position``
-    (1-based), ``content_id``, ``level_id``, ``children`` (direct child records) and
-    ``nodes`` (the record and its descendants in document order).
+    Jobs that decode records and also report the pages they could not read take
+    both from this one frame, so every page is parsed once.
     """
-    accepted = accepted_pages(pages, report, depth).select(*PAGE_COLUMNS, "total", field_names(F.col("doc")).alias("names"), "doc")
-    exploded = accepted.select(*PAGE_COLUMNS, "total", "names", F.posexplode(F.col("doc.Record")).alias("_pos", "_rec"))
+    if report is not None:
+        pages = pages.filter(F.col("report") == report)
+    parsed = parse_pages(pages, depth)
+    accepted = F.col("reason").isNull()
+    paged = parsed.select(
+        *PAGE_COLUMNS, "reason", "total", F.when(accepted, field_names(F.col("doc"))).alias("names"), F.when(accepted, F.col("doc.Record")).alias("_recs")
+    )
+    exploded = paged.select(*PAGE_COLUMNS, "reason", "total", "names", F.posexplode_outer("_recs").alias("_pos", "_rec"))
+    exploded = exploded.filter(F.col("reason").isNotNull() | F.col("_rec").isNotNull())
     rec = F.col("_rec")
     return exploded.select(
         *PAGE_COLUMNS,
+        "reason",
         "total",
         "names",
         (F.col("_pos") + 1).cast("int").alias("position"),
         rec["_contentId"].try_cast("bigint").alias("content_id"),
         rec["_levelId"].try_cast("bigint").alias("level_id"),
         F.size(F.coalesce(rec["Record"], F.array())).cast("int").alias("children"),
-        _nodes(rec, depth).alias("nodes"),
+        F.when(rec.isNotNull(), _nodes(rec, depth)).alias("nodes"),
     )
 
 
+def top_records(pages: DataFrame, report: str | None = None, depth: int = MAX_DEPTH) -> DataFrame:
+    """One row per top-level record of the accepted pages (:func:`page_records`
+    without the rejected pages and without ``reason``)."""
+    return page_records(pages, report, depth).filter(F.col("reason").isNull()).drop("reason")
+
+
+def rejects_of(records: DataFrame) -> DataFrame:
+    """The rejected pages among :func:`page_records` rows (or a frame derived from
+    them that keeps the page meta and ``reason``)."""
+    return records.filter(F.col("reason").isNotNull()).select("page_id", "report", "run_id", "page_no", "reason")
+
+
 def named_fields(fields: Column, names: Column) -> Column:
     """Fields whose guid the page defines, each with its ``name`` and raw element ``f``."""
     tagged = F.transform(fields, lambda f: F.struct(F.try_element_at(names, f["_guid"])["name"].alias("name"), f.alias("f")))

@@ -20,7 +20,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferry.operators.ranking import last_by
 from ferry.plans import callbacks as cb
 from ferry.plans import filings as fl
 from ferry.session import new_run_folder
@@ -112,13 +111,12 @@ def stream_sync_filings(
     schema = t.report_pages.schema
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        pages = batch.filter(F.col("report") == fl.REPORT)
-        reports.rejected_pages(pages).write.mode("overwrite").parquet(f"{out}/rejected/batch_id={batch_id}")
-        fl.filing_copies(pages).write.mode("overwrite").parquet(f"{out}/copies/batch_id={batch_id}")
+        decoded = write_table(fl.decode_filing_pages(batch), f"{out}/decoded/batch_id={batch_id}")
+        reports.rejects_of(decoded).write.mode("overwrite").parquet(f"{out}/rejected/batch_id={batch_id}")
 
     _run_stream(_file_stream(spark, source, schema, max_files), per_batch, f"{out}/checkpoint")
-    copies_schema = fl.filing_copies(t.report_pages.limit(0)).schema
-    copies = _deltas(spark, f"{out}/copies", copies_schema)
-    kept = last_by(copies.drop("batch_id") if "batch_id" in copies.columns else copies, "filing_id", fl.COPY_ORDER)
+    decoded_schema = fl.decode_filing_pages(t.report_pages.limit(0)).schema
+    decoded = _deltas(spark, f"{out}/decoded", decoded_schema)
+    kept = fl.latest_copies(decoded.drop("batch_id") if "batch_id" in decoded.columns else decoded)
     result = fl.upsert_filings(t.filings, fl.records_of(kept), as_of)
     return write_table(result, f"{out}/filings").select(*STREAM_COLUMNS)
