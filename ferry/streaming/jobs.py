@@ -2,16 +2,20 @@
 report pages, and archive acknowledgements over arriving callbacks.
 
 Both read their source as a file stream with a checkpoint and run each
-micro-batch through ``foreachBatch``. A batch writes only its own delta, under a
-folder named by the batch id and in overwrite mode, so a batch that is replayed
-after a failure replaces its own output instead of adding to it. The current
-table is the staged table with every delta applied; because deltas are merged by
-an order that travels with the data (copy order for pages, arrival for
-callbacks), batches may arrive in any order, be split in any way, or be replayed,
-and the result is the same as the batch job's.
-
-Neither flow needs a watermark: nothing is discarded for being late, and the
-state is the deltas table itself, which grows with the input, not with time.
+micro-batch through ``foreachBatch``. Every write of a batch goes to a folder
+named by the batch id, in overwrite mode, so a batch that is replayed after a
+failure replaces its own output instead of adding to it.
+
+* Callbacks: a batch writes its rejects and its latest acknowledgement per filing;
+  the filings table is the staged one with the latest of all deltas applied.
+* Filing pages: a batch writes its rejects and a new version of the filings table
+  (with the batch upserted) and of the winning copy per filing, built from the
+  newest complete version before it.
+
+Deltas and winners are merged by an order that travels with the data (arrival for
+callbacks, copy order for pages), so batches may arrive in any order, be split in
+any way, or be replayed, and the result is the same as the batch job's. Neither
+flow needs a watermark: nothing is discarded for being late.
 """
 
 from __future__ import annotations
@@ -93,6 +97,55 @@ def stream_callbacks(
 STREAM_COLUMNS = ["filing_id", "case_number", "filing_type", "division", "business_line", "product", "tax_id", "client", "claim_number", "created_at"]
 
 
+def _committed_versions(spark: SparkSession, path: str) -> list[int]:
+    """Batch ids of the versions under ``path`` whose filings table was written in
+    full (``batch_id=<n>/filings/_SUCCESS`` exists), read from the folder listing."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return []
+    found = []
+    for status in fs.listStatus(folder):
+        name = status.getPath().getName()
+        if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "filings/_SUCCESS")):
+            found.append(int(name.split("=", 1)[1]))
+    return sorted(found)
+
+
+def apply_filing_batch(staged: DataFrame, decoded: DataFrame, versions: str, batch_id: int, as_of: str = fl.DEFAULT_AS_OF) -> DataFrame:
+    """Upsert one micro-batch of decoded filing pages into the filings table.
+
+    Starts from the newest version under ``versions`` written in full before
+    ``batch_id`` (or ``staged`` with no winners), merges the batch's copies into
+    the winning copy per filing, applies the filings whose winner changed, and
+    writes both tables as version ``batch_id``. Running it again for the same batch
+    rebuilds the same version, so a replayed batch is applied once. Returns the
+    version's filings table.
+    """
+    spark = staged.sparkSession
+    earlier = [v for v in _committed_versions(spark, versions) if v < batch_id]
+    filings, winners = _version(staged, versions, earlier[-1] if earlier else None)
+    prior = winners.withColumn("reason", F.lit(None).cast("string"))
+    merged = fl.latest_copies(prior.unionByName(decoded.select(*fl.COPY_COLUMNS, "reason")))
+    path = f"{versions}/batch_id={batch_id}"
+    merged = write_table(merged.select(*fl.COPY_COLUMNS), f"{path}/winners")
+    changed = merged.join(winners.select("filing_id", *fl.COPY_ORDER), ["filing_id", *fl.COPY_ORDER], "left_anti")
+    return write_table(fl.upsert_filings(filings, fl.records_of(changed), as_of), f"{path}/filings")
+
+
+def _version(staged: DataFrame, versions: str, batch_id: int | None) -> tuple[DataFrame, DataFrame]:
+    spark = staged.sparkSession
+    schema = fl.decode_filing_pages(spark.createDataFrame([], _PAGES_SCHEMA)).select(*fl.COPY_COLUMNS).schema
+    if batch_id is None:
+        return staged, spark.createDataFrame([], schema)
+    path = f"{versions}/batch_id={batch_id}"
+    return spark.read.parquet(f"{path}/filings"), spark.read.schema(schema).parquet(f"{path}/winners")
+
+
+_PAGES_SCHEMA = "page_id bigint, report string, run_id bigint, page_no int, fetched_at timestamp_ntz, body string"
+
+
 def stream_sync_filings(
     spark: SparkSession,
     root: str,
@@ -102,21 +155,26 @@ def stream_sync_filings(
     max_files: int | None = None,
 ) -> DataFrame:
     """The daily filing load over report pages arriving under ``source`` (default:
-    the report_pages table). Each batch writes its decoded filing copies and its
-    rejected pages; the filings table is then the staged one with the latest copy
-    of every filing applied."""
+    the report_pages table), upserting every micro-batch into the filings table.
+
+    Each batch decodes its pages once, writes its rejected pages, and writes a new
+    version of the filings table and of the winning copy per filing under
+    ``out/versions/batch_id=<n>`` (:func:`apply_filing_batch`). A copy that arrives
+    after a later one never overwrites it. The newest version's filings table is
+    the result.
+    """
     t = Tables(spark, root)
     out = out or new_run_folder(spark, "stream_sync_filings")
     source = source or table_path(root, "report_pages")
-    schema = t.report_pages.schema
+    versions = f"{out}/versions"
+    staged = t.filings
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         decoded = write_table(fl.decode_filing_pages(batch), f"{out}/decoded/batch_id={batch_id}")
         reports.rejects_of(decoded).write.mode("overwrite").parquet(f"{out}/rejected/batch_id={batch_id}")
+        apply_filing_batch(staged, decoded, versions, batch_id, as_of)
 
-    _run_stream(_file_stream(spark, source, schema, max_files), per_batch, f"{out}/checkpoint")
-    decoded_schema = fl.decode_filing_pages(t.report_pages.limit(0)).schema
-    decoded = _deltas(spark, f"{out}/decoded", decoded_schema)
-    kept = fl.latest_copies(decoded.drop("batch_id") if "batch_id" in decoded.columns else decoded)
-    result = fl.upsert_filings(t.filings, fl.records_of(kept), as_of)
-    return write_table(result, f"{out}/filings").select(*STREAM_COLUMNS)
+    _run_stream(_file_stream(spark, source, t.report_pages.schema, max_files), per_batch, f"{out}/checkpoint")
+    done = _committed_versions(spark, versions)
+    filings, _ = _version(staged, versions, done[-1] if done else None)
+    return filings.select(*STREAM_COLUMNS)

@@ -129,3 +129,35 @@ def test_stream_sync_filings_equals_batch(spark, sf001, tmp_path):
         streamed = jobs.stream_sync_filings(spark, sf001, source=str(landing), out=out)
     batch = filings.sync_filings(spark, sf001, out=str(tmp_path / "batch")).select(*jobs.STREAM_COLUMNS)
     assert sorted(rows_of(streamed), key=key) == sorted(rows_of(batch), key=key)
+
+
+def test_filing_batch_replay_applies_once(spark, sf001, tmp_path):
+    t = filings.Tables(spark, sf001)
+    pages = t.report_pages
+    versions = str(tmp_path / "versions")
+    later = filings.decode_filing_pages(pages.filter("page_id > 5"))
+    earlier = filings.decode_filing_pages(pages.filter("page_id <= 5"))
+    jobs.apply_filing_batch(t.filings, later, versions, 0)
+    once = sorted(rows_of(jobs.apply_filing_batch(t.filings, earlier, versions, 1)), key=key)
+    # a failure after the version was written replays the same batch id
+    replayed = sorted(rows_of(jobs.apply_filing_batch(t.filings, earlier, versions, 1)), key=key)
+    batch = filings.sync_filings(spark, sf001, out=str(tmp_path / "batch"))
+    want = sorted(rows_of(batch), key=key)
+    assert once == want
+    assert replayed == want
+
+
+def test_stream_sync_filings_upserts_every_batch(spark, sf001, tmp_path):
+    landing = tmp_path / "pages"
+    landing.mkdir()
+    out = str(tmp_path / "out")
+    df = spark.read.parquet(f"{sf001}/report_pages.parquet")
+    parts = [df.filter("page_id > 5"), df.filter("page_id <= 5")]
+    for i, part in enumerate(parts):
+        land(part, tmp_path, landing, str(i))
+    jobs.stream_sync_filings(spark, sf001, source=str(landing), out=out, max_files=1)
+    assert jobs._committed_versions(spark, f"{out}/versions") == [0, 1]
+    first = spark.read.parquet(f"{out}/versions/batch_id=0/filings")
+    t = filings.Tables(spark, sf001)
+    only_first = filings.upsert_filings(t.filings, filings.records_of(filings.kept_copies(parts[0])))
+    assert sorted(rows_of(first), key=key) == sorted(rows_of(only_first), key=key)
