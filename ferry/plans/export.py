@@ -23,6 +23,7 @@ from ferry.functions.codes import leading_code, second_label
 from ferry.functions.names import package_name, sql_package_name
 from ferry.operators.lookups import subtype_by_type
 from ferry.operators.ranking import greatest_row
+from ferry.operators.skew import PIECE_ROWS, spread_join
 from ferry.session import checkpoint_root
 from ferry.sources.tables import Tables
 
@@ -57,11 +58,15 @@ def pending_condition(status, route: Route):
     return cond
 
 
-def export_candidates(filings: DataFrame, attachments: DataFrame, route: Route) -> DataFrame:
-    """Pending attachments of the route's clients joined to their filing's greatest row."""
+def export_candidates(filings: DataFrame, attachments: DataFrame, route: Route, piece_rows: int = PIECE_ROWS) -> DataFrame:
+    """Pending attachments of the route's clients joined to their filing's greatest row.
+
+    A mass filing can hold a large share of the files; its rows are spread over
+    several tasks (:func:`ferry.operators.skew.spread_join`).
+    """
     filing_rows = greatest_row(filings, "filing_id").filter(F.col("client").isin(*route.clients))
     pending = attachments.select("file_id", "filing_id", "status").filter(pending_condition(F.col("status"), route))
-    return pending.join(filing_rows, "filing_id")
+    return spread_join(pending, filing_rows, "filing_id", spread=["file_id"], piece_rows=piece_rows)
 
 
 def take_batch(candidates: DataFrame, route: Route, n: int) -> DataFrame:
@@ -163,18 +168,19 @@ def export_plan_route_a(spark: SparkSession, root: str, n: int = BATCH_SIZE) ->
 def queue_sizes(filings: DataFrame, attachments: DataFrame, routes=(ROUTE_A, ROUTE_B), n: int = BATCH_SIZE) -> DataFrame:
     """Pending files per route before the batch limit, and the batch that follows.
 
-    One join serves every route: each joined row is counted by the routes whose
-    clients and statuses it matches. Repeated filings rows each count, as the
-    route's own join would count them.
+    Attachments are first counted per filing and route (reduced on every mapper, so
+    a mass filing is one row per mapper), and only those counts meet the filings:
+    each filings row of a filing adds the filing's pending count of every route
+    whose clients it names, as a row-level join would count it.
     """
-    joined = attachments.select("filing_id", "status").join(filings.select("filing_id", "client"), "filing_id")
+    per_filing = attachments.groupBy("filing_id").agg(
+        *[F.count_if(pending_condition(F.col("status"), r)).alias(f"_n{i}") for i, r in enumerate(routes)]
+    )
+    joined = per_filing.join(filings.select("filing_id", "client"), "filing_id")
     counts = joined.agg(
-        *[
-            F.count_if(F.col("client").isin(*r.clients) & pending_condition(F.col("status"), r)).alias(r.name)
-            for r in routes
-        ]
+        *[F.sum(F.when(F.col("client").isin(*r.clients), F.col(f"_n{i}")).otherwise(F.lit(0))).alias(r.name) for i, r in enumerate(routes)]
     )
-    stack = ", ".join(f"'{r.name}', `{r.name}`" for r in routes)
+    stack = ", ".join(f"'{r.name}', coalesce(`{r.name}`, 0)" for r in routes)
     long = counts.selectExpr(f"stack({len(routes)}, {stack}) as (route, pending)")
     return long.select("route", F.col("pending").cast("bigint"), F.least("pending", F.lit(n)).cast("bigint").alias("batch"))
 

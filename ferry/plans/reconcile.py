@@ -29,6 +29,7 @@ from ferry.functions.names import (
     sql_manifest_name,
     sql_package_name,
 )
+from ferry.operators.skew import PIECE_ROWS, spread_join
 from ferry.session import new_run_folder
 from ferry.sinks.tables import write_dated_csv, write_table
 from ferry.sources.tables import Tables
@@ -70,18 +71,22 @@ def manifest_rows(
     attachment_names: DataFrame,
     tombstones: DataFrame,
     clients=MANIFEST_CLIENTS,
+    piece_rows: int = PIECE_ROWS,
 ) -> DataFrame:
-    """Migrated files of deleted filings, for the archive to remove (no deduplication)."""
-    migrated = (
-        attachments.filter(F.col("status") == MIGRATED)
-        .select("file_id", F.col("filing_id").alias("_att_filing"))
-        .join(deleted_ids(tombstones).withColumnRenamed("filing_id", "_att_filing"), "_att_filing", "left_semi")
-    )
-    rows = (
-        attachment_names.select("file_id", "filing_id", "file_name")
-        .join(migrated, "file_id")
-        .join(filings.select("filing_id", "case_number", "client").filter(F.col("client").isin(*clients)), "filing_id")
-    )
+    """Migrated files of deleted filings, for the archive to remove (no deduplication).
+
+    Attachments and names are joined to filings by filing id with the rows of a
+    mass filing spread over several tasks."""
+    migrated = spread_join(
+        attachments.filter(F.col("status") == MIGRATED).select("file_id", "filing_id"),
+        deleted_ids(tombstones),
+        "filing_id",
+        "left_semi",
+        piece_rows=piece_rows,
+    ).select("file_id")
+    names = attachment_names.select("file_id", "filing_id", "file_name").join(migrated, "file_id")
+    client_filings = filings.select("filing_id", "case_number", "client").filter(F.col("client").isin(*clients))
+    rows = spread_join(names, client_filings, "filing_id", spread=["file_id", "file_name"], piece_rows=piece_rows)
     return rows.select(
         "case_number",
         "file_id",
@@ -92,11 +97,11 @@ def manifest_rows(
 
 def migrated_deleted_filings(attachments: DataFrame, tombstones: DataFrame) -> DataFrame:
     """Distinct filings with a migrated file and a tombstone."""
-    migrated = attachments.filter(F.col("status") == MIGRATED).select("filing_id")
-    return migrated.join(deleted_ids(tombstones), "filing_id", "left_semi").distinct()
+    migrated = attachments.filter(F.col("status") == MIGRATED).select("filing_id").distinct()
+    return migrated.join(deleted_ids(tombstones), "filing_id", "left_semi")
 
 
-def live_files(attachments: DataFrame, tombstones: DataFrame, null_aware: bool = False) -> DataFrame:
+def live_files(attachments: DataFrame, tombstones: DataFrame, null_aware: bool = False, piece_rows: int = PIECE_ROWS) -> DataFrame:
     """Distinct migrated files whose filing has no tombstone.
 
     With ``null_aware`` the SQL ``NOT IN`` meaning is kept: one null tombstone id
@@ -104,15 +109,15 @@ def live_files(attachments: DataFrame, tombstones: DataFrame, null_aware: bool =
     (``limit 1``), not by scanning into the driver.
     """
     migrated = attachments.filter(F.col("status") == MIGRATED).select("file_id", "filing_id")
-    live = migrated.join(deleted_ids(tombstones), "filing_id", "left_anti").select("file_id").distinct()
+    live = spread_join(migrated, deleted_ids(tombstones), "filing_id", "left_anti", piece_rows=piece_rows).select("file_id").distinct()
     if null_aware and tombstones.filter(F.col("filing_id").isNull()).limit(1).count() > 0:
         return live.limit(0)
     return live
 
 
-def deleted_files(attachments: DataFrame, tombstones: DataFrame) -> DataFrame:
+def deleted_files(attachments: DataFrame, tombstones: DataFrame, piece_rows: int = PIECE_ROWS) -> DataFrame:
     """Distinct files of deleted filings, whatever their status, with their id as text."""
-    files = attachments.select("file_id", "filing_id").join(deleted_ids(tombstones), "filing_id", "left_semi")
+    files = spread_join(attachments.select("file_id", "filing_id"), deleted_ids(tombstones), "filing_id", "left_semi", piece_rows=piece_rows)
     return files.select("file_id").distinct().select("file_id", F.col("file_id").cast("string").alias("file_text"))
 
 
