@@ -17,6 +17,7 @@ from pyspark.sql.window import Window
 from ferry.functions.dates import month_first_date, parse_day_first, shifted
 from ferry.operators import changes, decode
 from ferry.operators.ranking import greatest_row, last_by
+from ferry.operators.skew import spread_join
 from ferry.session import new_run_folder
 from ferry.sinks.tables import write_table
 from ferry.sources import reports
@@ -220,13 +221,20 @@ def replace_and_requeue(spark: SparkSession, root: str) -> DataFrame:
     listing = files_of(kept).select("filing_id").distinct()
     last = kept.select("filing_id", F.try_element_at(F.filter("files", lambda f: f["file_id"].isNotNull()), F.lit(-1))["file_id"].alias("last_file"))
     last = last.filter(F.col("last_file").isNotNull()).join(listing, "filing_id", "left_semi")
-    joined = t.attachments.withColumn("_att", F.lit(True)).join(last, "filing_id", "full_outer")
+    attachments = t.attachments.select("file_id", "filing_id", "status")
+    # every attachments row, re-pointed when its filing is listed; a mass filing's
+    # rows are spread over several tasks
+    joined = spread_join(attachments, last, "filing_id", "left", spread=["file_id", "status"])
     hit = F.col("last_file").isNotNull()
-    return joined.select(
+    kept = joined.select(
         F.when(hit, F.col("last_file")).otherwise(F.col("file_id")).alias("file_id"),
         "filing_id",
         F.when(hit, F.lit(QUEUED_STATUS)).otherwise(F.col("status")).alias("status"),
     )
+    # listed filings without any attachments row get one queued row
+    present = attachments.select("filing_id").distinct()
+    added = last.join(present, "filing_id", "left_anti").select(F.col("last_file").alias("file_id"), "filing_id", F.lit(QUEUED_STATUS).alias("status"))
+    return kept.unionByName(added)
 
 
 def report_page(spark: SparkSession, root: str, page: int = 2, size: int = 250) -> DataFrame:

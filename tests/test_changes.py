@@ -161,3 +161,13 @@ def test_stream_sync_filings_upserts_every_batch(spark, sf001, tmp_path):
     t = filings.Tables(spark, sf001)
     only_first = filings.upsert_filings(t.filings, filings.records_of(filings.kept_copies(parts[0])))
     assert sorted(rows_of(first), key=key) == sorted(rows_of(only_first), key=key)
+
+
+def test_replace_and_requeue_brute_force(spark, sf001):
+    last = xml_oracle.last_listed_files(xml_oracle.load_pages(sf001))
+    rows = duckdb.sql(f"SELECT file_id, filing_id, status FROM read_parquet('{sf001}/attachments.parquet')").fetchall()
+    want = [(last[g], g, "NULL") if g in last else (f, g, s) for f, g, s in rows]
+    present = {g for _, g, _ in rows}
+    want += [(f, g, "NULL") for g, f in last.items() if g not in present]
+    got = filings.replace_and_requeue(spark, sf001)
+    assert sorted(rows_of(got), key=key) == sorted(want, key=key)

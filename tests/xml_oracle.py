@@ -181,3 +181,16 @@ def request_records(pages):
         seq = own.get("sequence")
         rows.append((request_id, (run_id, page_no, pos, page_id), (request_id, to_int(seq) if seq else None, case_id, client, tuple(linked))))
     return list(_kept(rows).values())
+
+
+def last_listed_files(pages):
+    """Filing id -> file id of the last listed file with an id in its kept copy, for
+    filings that own at least one report_files row."""
+    kept = _kept((k, o, files) for k, o, _, files in filing_copies(pages))
+    owners = {filing_id for _, filing_id, _ in report_files(pages)}
+    out = {}
+    for filing_id, files in kept.items():
+        ids = [f for f, _ in files if f is not None]
+        if filing_id in owners and ids:
+            out[filing_id] = ids[-1]
+    return out
