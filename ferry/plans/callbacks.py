@@ -93,3 +93,15 @@ SELECT arrival, reject,
        CASE WHEN reject IS NULL THEN json_extract_string(body::JSON, '$."id-hcp"') END AS archive_id
 FROM r
 """
+
+#: Reference query for the filings after every callback is applied: the archive id of
+#: each filing's accepted callback with the highest arrival (DuckDB).
+APPLIED_CALLBACKS_SQL = f"""
+WITH v AS ({VALIDATE_CALLBACKS_SQL}),
+l AS (
+  SELECT filing_id, arg_max(archive_id, arrival) AS archive_id
+  FROM v WHERE reject IS NULL AND filing_id IS NOT NULL GROUP BY filing_id
+)
+SELECT f.filing_id, CASE WHEN l.filing_id IS NOT NULL THEN l.archive_id ELSE f.archive_id END AS archive_id, f.updated_at
+FROM filings f LEFT JOIN l ON l.filing_id = f.filing_id
+"""

@@ -10,7 +10,7 @@ from ferry.plans import filings, requests
 from ferry.streaming import jobs
 from tests import xml_oracle
 from tests.conftest import data_dir
-from tests.oracle import key, rows_of
+from tests.oracle import assert_same, key, rows_of
 
 AS_OF = datetime(2025, 1, 1)
 
@@ -115,6 +115,7 @@ def test_stream_callbacks_equals_batch_across_restart(spark, sf001, tmp_path):
     t = filings.Tables(spark, sf001)
     batch = cb.apply_archive_ids(t.filings, cb.latest_per_filing(cb.validate(t.callbacks))).select("filing_id", "archive_id", "updated_at")
     assert sorted(rows_of(streamed), key=key) == sorted(rows_of(batch), key=key)
+    assert_same(streamed, sf001, cb.APPLIED_CALLBACKS_SQL)
     assert os.path.isdir(os.path.join(out, "rejected"))
 
 
