@@ -31,6 +31,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ferry.sources.tables import spread
+
 #: Levels of nested ``Record`` elements the schema declares (the reports use two).
 MAX_DEPTH = 3
 
@@ -108,19 +110,6 @@ _XML_OPTIONS = {
 _ROOT_IS_RECORDS = r"^\s*(<\?xml[^>]*\?>\s*)?<Records[\s/>]"
 
 
-def spread(pages: DataFrame) -> DataFrame:
-    """Pages spread over the cluster's parallelism when the scan gives fewer tasks.
-
-    A page is large and costly to parse, and a table of few files can arrive as a
-    single partition; then the pages are shuffled round-robin so the parse runs in
-    parallel. A scan that is already split finely is left as it is (no shuffle).
-    """
-    target = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < target:
-        return pages.repartition(target)
-    return pages
-
-
 def parse_pages(pages: DataFrame, depth: int = MAX_DEPTH) -> DataFrame:
     """Every page with its parsed document ``doc`` and a reject ``reason`` (null if accepted).
 

@@ -37,6 +37,21 @@ def read_inventory(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
     return reader.parquet(path)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Rows of a scan spread over the cluster's parallelism when the scan gives fewer tasks.
+
+    Report pages and attachment envelopes are large rows that are costly to
+    decode, and a table of few files can arrive as a single partition; then the rows
+    are shuffled round-robin so the decoding runs in parallel. A scan that is
+    already split finely is left as it is (no shuffle). Meant for plain scans and
+    filters: the partition count is read from the physical plan without running it.
+    """
+    target = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < target:
+        return rows.repartition(target)
+    return rows
+
+
 class Tables:
     """Lazy accessors for the staging tables under one root folder."""
 
