@@ -46,26 +46,38 @@ def _children(level: int) -> Column:
 
 
 def request_copies(pages: DataFrame) -> DataFrame:
-    """Every decoded copy of every request, with its first case and linked filings."""
+    """Every decoded copy of every request, with its first case and linked filings.
+
+    The record's own pairs and its first case are projected once and every column
+    is read from them; a copy without a request id keeps a null ``request_id``.
+    """
     records = reports.top_records(pages, REQUESTS_REPORT)
-    own = _pairs(F.get(F.col("nodes"), 0))
-    first_case = F.try_element_at(_children(CASE_LEVEL), F.lit(1))
-    case_pairs = _pairs(first_case)
     linked = F.transform(_children(LINKED_FILING_LEVEL), lambda n: reports.last_value(_pairs(n), "filing_id").try_cast("bigint"))
-    decoded = records.select(
+    nodes = records.select(
+        *COPY_ORDER,
+        "names",
+        _pairs(F.get(F.col("nodes"), 0)).alias("_own"),
+        F.try_element_at(_children(CASE_LEVEL), F.lit(1)).alias("_case"),
+        F.filter(linked, lambda i: i.isNotNull()).alias("filing_ids"),
+    )
+    staged = nodes.select(
+        *COPY_ORDER, "_own", F.col("_case").isNotNull().alias("_has_case"), F.when(F.col("_case").isNotNull(), _pairs(F.col("_case"))).alias("_case_pairs"), "filing_ids"
+    )
+    own, case_pairs, has_case = F.col("_own"), F.col("_case_pairs"), F.col("_has_case")
+    return staged.select(
         *COPY_ORDER,
         reports.last_value(own, "request_id").try_cast("bigint").alias("request_id"),
         reports.last_value(own, "sequence").try_cast("int").alias("sequence"),
-        F.when(first_case.isNotNull(), reports.last_value(case_pairs, "case_id").try_cast("bigint")).alias("case_id"),
-        F.coalesce(F.when(first_case.isNotNull(), _first_value(case_pairs, "client")), F.lit("")).alias("client"),
-        F.filter(linked, lambda i: i.isNotNull()).alias("filing_ids"),
+        F.when(has_case, reports.last_value(case_pairs, "case_id").try_cast("bigint")).alias("case_id"),
+        F.coalesce(F.when(has_case, _first_value(case_pairs, "client")), F.lit("")).alias("client"),
+        "filing_ids",
     )
-    return decoded.filter(F.col("request_id").isNotNull())
 
 
 def decoded_requests(pages: DataFrame) -> DataFrame:
-    """One decoded request per id, from its latest copy."""
-    kept = last_by(request_copies(pages), "request_id", COPY_ORDER)
+    """One decoded request per id, from its latest copy (copies without an id are
+    dropped after the aggregation, so the decode is not repeated in a pushed filter)."""
+    kept = last_by(request_copies(pages), "request_id", COPY_ORDER).filter(F.col("request_id").isNotNull())
     return kept.select("request_id", "sequence", "case_id", "client", "filing_ids")
 
 
@@ -113,15 +125,18 @@ def case_clients(pages: DataFrame) -> DataFrame:
     ``has_case`` is false when the kept copy has no child record at all.
     """
     records = reports.top_records(pages, CASES_REPORT)
-    own = _pairs(F.get(F.col("nodes"), 0))
-    first_case = F.try_element_at(_children(FILING_CASE_LEVEL), F.lit(1))
-    copies = records.select(
+    nodes = records.select(
+        *COPY_ORDER, "names", "children", _pairs(F.get(F.col("nodes"), 0)).alias("_own"), F.try_element_at(_children(FILING_CASE_LEVEL), F.lit(1)).alias("_case")
+    )
+    first_case = F.col("_case")
+    copies = nodes.select(
         *COPY_ORDER,
-        reports.last_value(own, "filing_id").try_cast("bigint").alias("filing_id"),
+        reports.last_value(F.col("_own"), "filing_id").try_cast("bigint").alias("filing_id"),
         F.coalesce(F.when(first_case.isNotNull(), _first_value(_pairs(first_case), "client")), F.lit("")).alias("client"),
         (F.col("children") > 0).alias("has_case"),
-    ).filter(F.col("filing_id").isNotNull())
-    return last_by(copies, "filing_id", COPY_ORDER).select("filing_id", "client", "has_case")
+    )
+    kept = last_by(copies, "filing_id", COPY_ORDER).filter(F.col("filing_id").isNotNull())
+    return kept.select("filing_id", "client", "has_case")
 
 
 def apply_clients(filings: DataFrame, clients: DataFrame, as_of: str) -> DataFrame:
