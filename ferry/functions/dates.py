@@ -38,3 +38,13 @@ def shifted(text: Column, hours: int = 3) -> Column:
 def format_stamp(ts: Column, style: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     """Audit stamp or dated output name of a time."""
     return F.date_format(ts, style)
+
+
+def after_midnight(ts: Column, as_of: str, days: int = 0) -> Column:
+    """True when ``ts`` is strictly after midnight of ``as_of``'s day minus ``days``
+    (``days=0``: since midnight today; ``days=7``: since midnight a week ago).
+
+    Both sides are compared as wall-clock times, so a time at exactly midnight is out.
+    """
+    start = F.date_sub(F.to_date(F.lit(as_of)), days).cast("timestamp_ntz")
+    return ts.cast("timestamp_ntz") > start

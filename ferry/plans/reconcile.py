@@ -18,6 +18,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ferry.functions.dates import after_midnight
 from ferry.functions.names import (
     clean_stem,
     file_extension,
@@ -162,8 +163,18 @@ def name_forms_view(spark: SparkSession, root: str) -> DataFrame:
     return name_forms(Tables(spark, root).attachment_names)
 
 
+def deleted_since(tombstones: DataFrame, as_of: str, days: int = 0) -> DataFrame:
+    """Tombstones created strictly after midnight of ``as_of``'s day minus ``days``."""
+    return tombstones.filter(after_midnight(F.col("created_at"), as_of, days))
+
+
 def deletion_manifest(
-    spark: SparkSession, root: str, clients=MANIFEST_CLIENTS, run_date: str | None = None, out: str | None = None
+    spark: SparkSession,
+    root: str,
+    clients=MANIFEST_CLIENTS,
+    run_date: str | None = None,
+    out: str | None = None,
+    since_days: int | None = None,
 ) -> DataFrame:
     """Write the dated deletion manifest (CSV) and return its rows.
 
@@ -171,11 +182,16 @@ def deletion_manifest(
     fresh run folder under the shared checkpoint folder by default), and the CSV
     for the archive under ``out/csv/run_date=<date>/`` is written from that copy;
     the returned rows are the written table.
+
+    By default every tombstone counts. A daily run that only lists new deletions
+    passes ``since_days``: ``0`` keeps tombstones created after midnight of the run
+    date, ``7`` those after midnight a week earlier.
     """
     t = Tables(spark, root)
-    rows = manifest_rows(t.filings, t.attachments, t.attachment_names, t.tombstones, clients)
-    out = out or new_run_folder(spark, "deletion_manifest")
     run_date = run_date or date.today().isoformat()
+    tombstones = t.tombstones if since_days is None else deleted_since(t.tombstones, run_date, since_days)
+    rows = manifest_rows(t.filings, t.attachments, t.attachment_names, tombstones, clients)
+    out = out or new_run_folder(spark, "deletion_manifest")
     written = write_table(rows, f"{out}/table/run_date={run_date}")
     write_dated_csv(written, f"{out}/csv", run_date)
     return written

@@ -27,6 +27,8 @@ so the root name is checked on the text as well.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -231,6 +233,50 @@ def page_records(pages: DataFrame, report: str | None = None, depth: int = MAX_D
     )
 
 
+def nested_records(pages: DataFrame, levels: Mapping[int, str], report: str | None = None, depth: int = MAX_DEPTH) -> DataFrame:
+    """One row per top-level record of the accepted pages, its child records grouped
+    under the name of their level, recursively.
+
+    Columns: page meta, ``position`` (1-based) and ``record``: a struct of
+    ``content_id``, ``level_id``, ``fields`` (field name to text, a later field of
+    the same name replacing an earlier one) and, above the deepest declared level,
+    ``children``: a map from level name to that level's child records in document
+    order, each of the same shape one level down. ``levels`` maps level ids to
+    names (the platform's level catalog); a level it lacks is named by its id.
+
+    Children are grouped by one pass over each record's own child array per level,
+    inside the row: no join and no shuffle, and the cost is linear in the children.
+    """
+    names_of_levels = F.create_map(*[x for lvl, name in sorted(levels.items()) for x in (F.lit(int(lvl)), F.lit(name))]) if levels else None
+
+    def level_name(rec: Column) -> Column:
+        level = rec["_levelId"]
+        if names_of_levels is None:
+            return level
+        return F.coalesce(F.try_element_at(names_of_levels, level.try_cast("int")), level)
+
+    def node(rec: Column, d: int) -> Column:
+        fields = [
+            rec["_contentId"].try_cast("bigint").alias("content_id"),
+            rec["_levelId"].try_cast("bigint").alias("level_id"),
+            last_wins_map(valued(named_fields(F.coalesce(rec["Field"], F.array()), F.col("names")))).alias("fields"),
+        ]
+        if d < depth:
+            kids = F.coalesce(rec["Record"], F.array())
+            groups = F.array_distinct(F.transform(kids, level_name))
+            entry = F.transform(
+                groups,
+                lambda g: F.struct(g.alias("key"), F.transform(F.filter(kids, lambda k: level_name(k) == g), lambda k: node(k, d + 1)).alias("value")),
+            )
+            fields.append(F.map_from_entries(entry).alias("children"))
+        return F.struct(*fields)
+
+    parsed = accepted_pages(pages, report, depth)
+    catalogued = parsed.select(*PAGE_COLUMNS, field_names(F.col("doc")).alias("names"), F.col("doc.Record").alias("_recs"))
+    tops = catalogued.select(*PAGE_COLUMNS, "names", F.posexplode("_recs").alias("_pos", "_rec"))
+    return tops.select(*PAGE_COLUMNS, (F.col("_pos") + 1).cast("int").alias("position"), node(F.col("_rec"), 1).alias("record"))
+
+
 def top_records(pages: DataFrame, report: str | None = None, depth: int = MAX_DEPTH) -> DataFrame:
     """One row per top-level record of the accepted pages (:func:`page_records`
     without the rejected pages and without ``reason``)."""
