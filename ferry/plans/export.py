@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferry.functions.codes import leading_code, second_label
@@ -39,20 +39,33 @@ BATCH_SIZE = 4000
 
 @dataclass(frozen=True)
 class Route:
-    """An export route: its clients, whether a null status is pending, and its batch order."""
+    """An export route: its clients, whether a null status is pending, and its batch order.
+
+    Clients and statuses are compared exactly. A staging database whose collation
+    ignores case or trailing spaces is matched by giving ``collation`` (for example
+    ``"UTF8_LCASE_RTRIM"``); both comparisons then use it.
+    """
 
     name: str
     clients: tuple[str, ...]
     null_is_pending: bool
     newest_first: bool
+    collation: str | None = None
+
+    def compared(self, text: Column) -> Column:
+        """``text`` as this route compares it."""
+        return text if self.collation is None else F.collate(text, self.collation)
+
+    def has_client(self, client: Column) -> Column:
+        return self.compared(client).isin(*self.clients)
 
 
 ROUTE_A = Route("A", ("ORION SEGUROS", "VEGA PREVIDENCIA"), null_is_pending=False, newest_first=False)
 ROUTE_B = Route("B", ("ATLAS AUTO",), null_is_pending=True, newest_first=True)
 
 
-def pending_condition(status, route: Route):
-    cond = status.isin(*PENDING_STATUSES)
+def pending_condition(status: Column, route: Route) -> Column:
+    cond = route.compared(status).isin(*PENDING_STATUSES)
     if route.null_is_pending:
         cond = cond | status.isNull()
     return cond
@@ -64,7 +77,7 @@ def export_candidates(filings: DataFrame, attachments: DataFrame, route: Route,
     A mass filing can hold a large share of the files; its rows are spread over
     several tasks (:func:`ferry.operators.skew.spread_join`).
     """
-    filing_rows = greatest_row(filings, "filing_id").filter(F.col("client").isin(*route.clients))
+    filing_rows = greatest_row(filings, "filing_id").filter(route.has_client(F.col("client")))
     pending = attachments.select("file_id", "filing_id", "status").filter(pending_condition(F.col("status"), route))
     return spread_join(pending, filing_rows, "filing_id", spread=["file_id"], piece_rows=piece_rows)
 
@@ -178,7 +191,7 @@ def queue_sizes(filings: DataFrame, attachments: DataFrame, routes=(ROUTE_A, ROU
     )
     joined = per_filing.join(filings.select("filing_id", "client"), "filing_id")
     counts = joined.agg(
-        *[F.sum(F.when(F.col("client").isin(*r.clients), F.col(f"_n{i}")).otherwise(F.lit(0))).alias(r.name) for i, r in enumerate(routes)]
+        *[F.sum(F.when(r.has_client(F.col("client")), F.col(f"_n{i}")).otherwise(F.lit(0))).alias(r.name) for i, r in enumerate(routes)]
     )
     stack = ", ".join(f"'{r.name}', coalesce(`{r.name}`, 0)" for r in routes)
     long = counts.selectExpr(f"stack({len(routes)}, {stack}) as (route, pending)")

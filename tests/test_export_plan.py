@@ -30,3 +30,26 @@ def test_odd_tables(spark):
     root = data_dir("odd")
     assert_same(export.export_plan(spark, root), root, export.EXPORT_PLAN_SQL)
     assert_same(export.export_plan_route_a(spark, root), root, export.EXPORT_PLAN_ROUTE_A_SQL)
+
+
+def test_route_collation_matches_case_and_trailing_spaces(spark):
+    from dataclasses import replace
+    from datetime import datetime
+
+    # made-up rows for the test: clients and statuses that differ only in case and trailing spaces
+    filings = spark.createDataFrame(
+        [(1, "ATLAS AUTO", datetime(2024, 1, 1)), (2, "Atlas Auto  ", datetime(2024, 1, 2)), (3, "atlas", datetime(2024, 1, 3)), (4, None, None)],
+        "filing_id bigint, client string, created_at timestamp_ntz",
+    )
+    attachments = spark.createDataFrame(
+        [(10, 1, "NULL"), (20, 2, "null "), (21, 2, ""), (30, 3, "NULL"), (40, 4, "NULL"), (11, 1, "MIGRADO")],
+        "file_id bigint, filing_id bigint, status string",
+    )
+
+    def planned(route):
+        return sorted(r.file_id for r in export.export_candidates(filings, attachments, route).select("file_id").collect())
+
+    assert planned(export.ROUTE_B) == [10]
+    assert planned(replace(export.ROUTE_B, collation="UTF8_LCASE_RTRIM")) == [10, 20, 21]
+    sizes = export.queue_sizes(filings, attachments, routes=(replace(export.ROUTE_B, collation="UTF8_LCASE_RTRIM"),))
+    assert [(r.route, r.pending) for r in sizes.collect()] == [("B", 3)]
