@@ -167,3 +167,15 @@ def test_report_count_and_missing_pages(spark, tmp_path):
 def test_run_duration_format(spark):
     df = spark.createDataFrame([(90061.9,), (0.0,), (3599.0,)], "s double")
     assert [r[0] for r in df.select(reports.format_duration(df.s)).collect()] == ["25:01:01", "0:00:00", "0:59:59"]
+
+
+def test_single_definition_and_unknown_type_keep_raw_text(spark):
+    # made-up page for the test: one field definition and a field type no decoder knows
+    body = (
+        '<Records count="1"><Metadata><FieldDefinitions><FieldDefinition id="1" guid="g1" name="odd" alias="odd"/>'
+        '</FieldDefinitions></Metadata><Record contentId="5" levelId="1"><Field id="1" guid="g1" type="99"> raw text </Field></Record></Records>'
+    )
+    page = spark.createDataFrame([(1, "x", 1, 1, None, body)], "page_id bigint, report string, run_id bigint, page_no int, fetched_at timestamp_ntz, body string")
+    records = pages_source.top_records(page)
+    assert [dict(r.fields) for r in decode.widen(records).collect()] == [{"odd": " raw text "}]
+    assert [(r.name, r.type) for r in decode.field_rows(records).collect()] == [("odd", "99")]
