@@ -128,11 +128,12 @@ def upsert_names(attachment_names: DataFrame, files: DataFrame) -> DataFrame:
     return changes.upsert(attachment_names, files, "file_id", ["filing_id", "file_name"])
 
 
-def summary(rejected: DataFrame, filings: DataFrame, attachments: DataFrame, kept: DataFrame) -> DataFrame:
-    """One row of run counts from the rejected pages and kept copies of one load.
-    The partial counts are unioned and folded in one aggregation rather than joined."""
+def summary(rejected: DataFrame, filings: DataFrame, attachments: DataFrame, kept: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    """One row of run counts from the rejected pages and kept copies of one load
+    (``files``: the kept copies' listed files, when already at hand). The partial
+    counts are unioned and folded in one aggregation rather than joined."""
     kinds = changes.change_kind(kept, filings, "filing_id")
-    files = files_of(kept)
+    files = files_of(kept) if files is None else files
     queued = files.join(attachments.select("file_id"), "file_id", "left_anti")
     parts = (
         kinds.select(F.when(F.col("change") == "insert", "inserted").otherwise("updated").alias("metric"))
@@ -167,14 +168,15 @@ def report_files(spark: SparkSession, root: str) -> DataFrame:
 def sync_filings(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
     """The daily load. Writes the new filings, attachments and attachment_names
     tables, the rejected pages and the run counts under ``out``; returns the new
-    filings table as written. The report pages are parsed once."""
+    filings table as written. The report pages are parsed once, and the listed
+    files are deduplicated once and written, since three steps read them."""
     t = Tables(spark, root)
     out = out or new_run_folder(spark, "sync_filings")
     decoded = decoded_pages(spark, root, out)
     kept = write_table(latest_copies(decoded), f"{out}/decoded_filings")
-    files = files_of(kept)
+    files = write_table(files_of(kept), f"{out}/report_files")
     rejected = write_table(reports.rejects_of(decoded), f"{out}/rejected_pages")
-    write_table(summary(rejected, t.filings, t.attachments, kept), f"{out}/run_summary")
+    write_table(summary(rejected, t.filings, t.attachments, kept, files), f"{out}/run_summary")
     write_table(queue_new_files(t.attachments, files), f"{out}/attachments")
     write_table(upsert_names(t.attachment_names, files), f"{out}/attachment_names")
     return write_table(upsert_filings(t.filings, records_of(kept), as_of), f"{out}/filings")
