@@ -102,3 +102,44 @@ def test_apply_export_outcomes_from_stored_outcomes(spark, tables, tmp_path):
     written = spark.read.parquet(f"{out}/attachment_names").select("file_id", "filing_id", "file_name", "migration_status")
     assert sorted(rows_of(written), key=key) == sorted(names, key=key)
     assert con.execute(f"SELECT count(*) FROM read_parquet('{out}/outcomes/*.parquet') WHERE outcome = 'MIGRADO'").fetchone()[0] > 0
+
+
+def _ids(root, table, column):
+    con = duckdb.connect()
+    return {r[0] for r in con.execute(f"SELECT DISTINCT {column} FROM read_parquet('{root}/{table}.parquet') WHERE {column} IS NOT NULL").fetchall()}
+
+
+def test_filings_run_summary_brute_force(spark, tables, pages, tmp_path):
+    staged = _ids(tables, "filings", "filing_id")
+    kept = [r[0] for r in xml_oracle.filing_records(pages)]
+    known_files = _ids(tables, "attachments", "file_id")
+    listed = {file_id for file_id, _, _ in xml_oracle.report_files(pages)}
+    rejected = sum(1 for _, rep, _, _, body in pages if rep == "filings" and xml_oracle.parse(body) is None)
+    want = (
+        sum(1 for k in kept if k not in staged),
+        sum(1 for k in kept if k in staged),
+        len(listed - known_files),
+        rejected,
+    )
+    got = filings.filings_run_summary(spark, tables, out=str(tmp_path)).collect()
+    assert [tuple(r) for r in got] == [want]
+    assert want[0] + want[1] > 0
+
+
+def test_request_attempt_log_brute_force(spark, tables, pages):
+    from ferry.plans import requests
+
+    staged = _ids(tables, "requests", "request_id")
+    decoded = [r[0] for r in xml_oracle.request_records(pages)]
+    want = sorted((1, rid, "updated" if rid in staged else "inserted") for rid in decoded)
+    got = sorted((r.run_id, r.request_id, r.outcome) for r in requests.request_attempt_log(spark, tables).collect())
+    assert want and got == want
+
+
+def test_request_attempt_log_without_requests_has_one_failure(spark, tables):
+    from ferry.plans import requests
+    from ferry.sources.tables import Tables
+
+    empty = requests.decoded_requests(Tables(spark, tables).report_pages.where("false"))
+    got = [(r.run_id, r.request_id, r.outcome) for r in requests.attempt_log(empty, Tables(spark, tables).requests, 3).collect()]
+    assert got == [(3, None, "failed")]
