@@ -123,3 +123,22 @@ def test_validate_callbacks_matches_reference(spark, scale):
 
 def test_run_durations_match_reference(spark, sf001):
     assert_same(reports.run_durations(spark, sf001), sf001, reports.RUN_DURATIONS_SQL)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_filter_pdf_on_whole_tables(spark, scale):
+    root = data_dir(scale)
+    rows = duckdb.connect().execute(f"SELECT file_id, body FROM read_parquet('{root}/envelopes.parquet')").fetchall()
+    decoded = [(fid,) + brute_decode(body) for fid, body in rows]
+
+    def extension(name):
+        return "" if name is None else name.rsplit(".", 1)[-1]
+
+    want = sorted(
+        (fid, content[:4] == b"%PDF", None if content[:4] == b"%PDF" else extension(name))
+        for fid, name, content, _, reject in decoded
+        if reject is None
+    )
+    got = sorted(tuple(r) for r in archive.filter_pdf(spark, root).collect())
+    assert want and got == want
+    assert any(w[1] for w in want) and not all(w[1] for w in want)
