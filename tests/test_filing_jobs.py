@@ -143,3 +143,23 @@ def test_request_attempt_log_without_requests_has_one_failure(spark, tables):
     empty = requests.decoded_requests(Tables(spark, tables).report_pages.where("false"))
     got = [(r.run_id, r.request_id, r.outcome) for r in requests.attempt_log(empty, Tables(spark, tables).requests, 3).collect()]
     assert got == [(3, None, "failed")]
+
+
+def test_widen_records_brute_force(spark, tables, pages):
+    want = {(meta[0], pos): dict(xml_oracle.own_pairs(rec, names)) for meta, pos, rec, names in xml_oracle.top_records(pages, "requests")}
+    got = {(r.page_id, r.position): dict(r.fields) for r in reports.widen_records(spark, tables).collect()}
+    assert want and got == want
+
+
+def test_collect_children_brute_force(spark, tables, pages):
+    want = {}
+    for (page_id, *_), pos, rec, names in xml_oracle.top_records(pages, "filings"):
+        values = []
+        for node in xml_oracle.preorder(rec):
+            own = [v for n, v in xml_oracle.own_pairs(node, names) if n == "client"]
+            if own:
+                values.append(own[-1])
+        want[(page_id, pos)] = (xml_oracle.to_int(rec.get("contentId")), values)
+    got = {(r.page_id, r.position): (r.content_id, list(r["values"])) for r in reports.collect_children(spark, tables).collect()}
+    assert want and got == want
+    assert any(len(v) > 1 for _, v in want.values())
