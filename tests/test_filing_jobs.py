@@ -163,3 +163,50 @@ def test_collect_children_brute_force(spark, tables, pages):
     got = {(r.page_id, r.position): (r.content_id, list(r["values"])) for r in reports.collect_children(spark, tables).collect()}
     assert want and got == want
     assert any(len(v) > 1 for _, v in want.values())
+
+
+def test_load_new_attachments_brute_force(spark, tables, pages):
+    con = duckdb.connect()
+    staged = con.execute(f"SELECT file_id, filing_id, status FROM read_parquet('{tables}/attachments.parquet')").fetchall()
+    known = {r[0] for r in staged}
+    added = [(f, g, "NULL") for f, g, _ in xml_oracle.report_files(pages) if f not in known]
+    got = sorted(rows_of(filings.load_new_attachments(spark, tables)), key=key)
+    assert added and got == sorted(staged + added, key=key)
+
+
+def _typed_fields(pages, types):
+    """(page_id, record_id, name, element) of every own field of the given types of
+    every record, at any depth, in accepted pages."""
+    for page_id, _, _, _, body in pages:
+        doc = xml_oracle.parse(body)
+        if doc is None:
+            continue
+        names = xml_oracle.catalog(doc)
+        for top in doc.findall("./Record"):
+            for node in xml_oracle.preorder(top):
+                for f in node.findall("./Field"):
+                    if f.get("guid") in names and f.get("type") in types:
+                        yield page_id, xml_oracle.to_int(node.get("contentId")), names[f.get("guid")][1], f
+
+
+def test_whole_table_decoders_brute_force(spark, tables, pages):
+    # structs are compared as sorted (field, value) pairs, as rows_of gives them
+    lists = []
+    for page_id, record_id, name, f in _typed_fields(pages, ("4",)):
+        values = tuple((("id", xml_oracle.to_int(v.get("id"))), ("name", v.get("displayName"))) for v in f.findall("./ListValues/ListValue"))
+        lists.append((page_id, record_id, name, values, values[0][1][1] if values else ""))
+    got = sorted(rows_of(reports.decode_value_lists(spark, tables)), key=key)
+    assert lists and got == sorted(lists, key=key)
+
+    refs = [
+        (page_id, record_id, name, tuple((("id", xml_oracle.to_int(r.get("id"))), ("text", r.text or "")) for r in f.findall("./Reference")))
+        for page_id, record_id, name, f in _typed_fields(pages, ("9", "23"))
+    ]
+    assert sorted(rows_of(reports.decode_references(spark, tables)), key=key) == sorted(refs, key=key)
+
+    people = []
+    for page_id, record_id, name, f in _typed_fields(pages, ("8",)):
+        groups = [(("id", xml_oracle.to_int(g.get("id"))), ("kind", "group"), ("name", g.text or "")) for g in f.findall("./Groups/Group")]
+        users = [(("id", xml_oracle.to_int(u.get("id"))), ("kind", "user"), ("name", u.text or "")) for u in f.findall("./Users/User")]
+        people.append((page_id, record_id, name, tuple(groups + users)))
+    assert sorted(rows_of(reports.decode_principals(spark, tables)), key=key) == sorted(people, key=key)
