@@ -74,11 +74,16 @@ def pending_condition(status: Column, route: Route) -> Column:
 def export_candidates(filings: DataFrame, attachments: DataFrame, route: Route, piece_rows: int = PIECE_ROWS) -> DataFrame:
     """Pending attachments of the route's clients joined to their filing's greatest row.
 
-    A mass filing can hold a large share of the files; its rows are spread over
-    several tasks (:func:`ferry.operators.skew.spread_join`).
+    Only filings with a pending file can yield candidates, so filings are first
+    semi-joined to the distinct pending filing ids (deduplicated map-side, so a mass
+    filing is one id per mapper); when few files are pending that set is small and
+    AQE broadcasts it, and the greatest-row aggregation no longer shuffles the whole
+    filings table. A mass filing's files are spread over several tasks in the final
+    join (:func:`ferry.operators.skew.spread_join`).
     """
-    filing_rows = greatest_row(filings, "filing_id").filter(route.has_client(F.col("client")))
     pending = attachments.select("file_id", "filing_id", "status").filter(pending_condition(F.col("status"), route))
+    with_pending = filings.join(pending.select("filing_id").distinct(), "filing_id", "left_semi")
+    filing_rows = greatest_row(with_pending, "filing_id").filter(route.has_client(F.col("client")))
     return spread_join(pending, filing_rows, "filing_id", spread=["file_id"], piece_rows=piece_rows)
 
 
