@@ -48,8 +48,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every text, and the text that they stand for."""
     definition = bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    encoded = bpe.encode(docs.select("doc_id", "lang", "source", "text"), definition).drop("text")
-    return bpe.decode(encoded, definition)
+    return bpe.encode_and_decode(docs.select("doc_id", "lang", "source", "text"), definition).drop("text")
 
 
 STAGES = [

@@ -21,7 +21,6 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import islice
 
 import numpy as np
@@ -33,10 +32,13 @@ from ferry.llm.words import utf8
 from ferry.sources.tables import read_table
 
 #: Distinct words that one task's table holds at most.
-TABLE_WORDS = 400_000
+TABLE_WORDS = 300_000
 
 #: Words given to the tokenizer at once.
-BATCH_WORDS = 20_000
+BATCH_WORDS = 5_000
+
+#: Texts turned into Python objects at once.
+SLICE_ROWS = 250
 
 
 def read_vocabulary(path: str) -> str:
@@ -45,31 +47,58 @@ def read_vocabulary(path: str) -> str:
         return file.read()
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-    from tokenizers import Tokenizer
+class _Encoder:
+    """Packed ids of texts, through a table of distinct words."""
+
+    def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.table: dict[bytes, bytes] = {}
+
+    def __call__(self, text: bytes) -> bytes:
+        words = text.split()
+        if new := set(words).difference(self.table):
+            if len(self.table) + len(new) > TABLE_WORDS:
+                self.table.clear()
+                new = set(words)
+            rest = iter(new)
+            while part := list(islice(rest, BATCH_WORDS)):
+                found = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
+                self.table.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(part, found, strict=True))
+        return b"".join(map(self.table.__getitem__, words))
+
+
+class _Decoder:
+    """Texts of packed ids, through the table of pieces."""
 
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer, {}
+    def __init__(self, definition: str):
+        parsed = json.loads(definition)
+        by_id = {i: piece for piece, i in parsed["model"]["vocab"].items()}
+        by_id |= {added["id"]: added["content"] for added in parsed["added_tokens"]}
+        self.pieces = [by_id.get(i, "") for i in range(max(by_id) + 1)]
 
+    def __call__(self, ids: bytes) -> str:
+        return " ".join(map(self.pieces.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
-@lru_cache(maxsize=1)
-def _pieces(definition: str) -> list[str]:
-    parsed = json.loads(definition)
-    by_id = {i: piece for piece, i in parsed["model"]["vocab"].items()}
-    by_id |= {added["id"]: added["content"] for added in parsed["added_tokens"]}
-    return [by_id.get(i, "") for i in range(max(by_id) + 1)]
 
+def _slices(column: pa.Array) -> Iterator[list[bytes]]:
+    """A column's values, few at a time, so that a batch is held once and not three times."""
+    values = utf8(column)
+    for start in range(0, max(1, len(values)), SLICE_ROWS):
+        yield values.slice(start, SLICE_ROWS).to_pylist()
 
-def _encode_words(tokenizer, words: set[bytes], table: dict[bytes, bytes]) -> None:
-    """Add the packed ids of each of the words to the table."""
-    rest = iter(words)
-    while part := list(islice(rest, BATCH_WORDS)):
-        found = tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-        table.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(part, found, strict=True))
+
+def _with_counts(encoded: DataFrame) -> DataFrame:
+    return encoded.withColumn("n_tokens", F.expr("CAST(octet_length(ids) DIV 4 AS BIGINT)"))
+
+
+def _check(definition: str) -> None:
+    if json.loads(definition)["decoder"] is not None:
+        raise ValueError("only tokenizers without a decoder are supported")
 
 
 def encode(docs: DataFrame, definition: str, text: str = "text") -> DataFrame:
@@ -78,39 +107,47 @@ def encode(docs: DataFrame, definition: str, text: str = "text") -> DataFrame:
 
     @F.arrow_udf("binary")
     def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer, table = _encoder(shared.value)
+        encoder = _Encoder(shared.value)
         for texts in batches:
-            out = []
-            for value in utf8(texts):
-                words = value.as_py().split()
-                if new := set(words).difference(table):
-                    if len(table) + len(new) > TABLE_WORDS:
-                        table.clear()
-                        new = set(words)
-                    _encode_words(tokenizer, new, table)
-                out.append(b"".join(map(table.__getitem__, words)))
-            yield pa.array(out, pa.binary())
-
-    encoded = docs.withColumn("ids", ids_of.asNondeterministic()(F.col(text)))  # never run twice for two uses
-    return encoded.withColumn("n_tokens", F.expr("CAST(octet_length(ids) DIV 4 AS BIGINT)"))
+            yield pa.concat_arrays([pa.array(map(encoder, some), pa.binary()) for some in _slices(texts)])
+
+    return _with_counts(docs.withColumn("ids", ids_of.asNondeterministic()(F.col(text))))  # never run twice for two uses
 
 
 def decode(encoded: DataFrame, definition: str, ids: str = "ids") -> DataFrame:
     """``encoded`` with ``decoded``: the pieces of the packed ids, special tokens
     included, separated by spaces as a tokenizer without a decoder joins them."""
-    if json.loads(definition)["decoder"] is not None:
-        raise ValueError("only tokenizers without a decoder are supported")
+    _check(definition)
     shared = encoded.sparkSession.sparkContext.broadcast(definition)
 
     @F.arrow_udf("string")
     def text_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces = _pieces(shared.value)
+        decoder = _Decoder(shared.value)
         for packed in batches:
-            yield pa.array([" ".join(map(pieces.__getitem__, np.frombuffer(p.as_py() or b"", "<u4").tolist())) for p in packed], pa.string())
+            yield pa.concat_arrays([pa.array(map(decoder, some), pa.string()) for some in _slices(packed)])
 
     return encoded.withColumn("decoded", text_of.asNondeterministic()(F.col(ids)))
 
 
+def encode_and_decode(docs: DataFrame, definition: str, text: str = "text") -> DataFrame:
+    """Both steps in one pass over the texts: ``ids``, ``n_tokens`` and ``decoded``."""
+    _check(definition)
+    shared = docs.sparkSession.sparkContext.broadcast(definition)
+
+    @F.arrow_udf("struct<ids: binary, decoded: string>")
+    def both_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, decoder = _Encoder(shared.value), _Decoder(shared.value)
+        for texts in batches:
+            parts = []
+            for some in _slices(texts):
+                ids = [encoder(value) for value in some]
+                parts.append(pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(map(decoder, ids), pa.string())], ["ids", "decoded"]))
+            yield pa.concat_arrays(parts)
+
+    both = docs.withColumn("_both", both_of.asNondeterministic()(F.col(text)))
+    return _with_counts(both.withColumns({"ids": F.col("_both.ids"), "decoded": F.col("_both.decoded")}).drop("_both"))
+
+
 def token_digests(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
     """Encode and decode every document; digests of ids and decoded text show that
     two runs, or two tokenizer versions, gave the same tokens.
@@ -120,7 +157,7 @@ def token_digests(spark: SparkSession, root: str, vocabulary: str | None = None)
     """
     definition = read_vocabulary(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    both = decode(encode(docs, definition), definition)
+    both = encode_and_decode(docs, definition)
     return both.select(
         "doc_id",
         "n_tokens",

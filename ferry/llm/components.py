@@ -5,14 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ferry.session import new_run_folder
-
-
-def _written(rows: DataFrame) -> DataFrame:
-    """The rows from a written table, which cuts their lineage and survives lost executors."""
-    folder = new_run_folder(rows.sparkSession, "components")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.parquet(folder)
+from ferry.llm.scratch import Scratch
 
 
 def _star(edges: DataFrame, larger: bool) -> DataFrame:
@@ -28,14 +21,14 @@ def _star(edges: DataFrame, larger: bool) -> DataFrame:
     return moved.filter("a <> b").distinct()
 
 
-def components(links: DataFrame) -> DataFrame:
+def components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """``node`` and ``root``, the smallest node that it reaches, for every linked node but
     the roots. ``links`` has two columns of comparable ids."""
-    edges = _written(links.toDF("a", "b").filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    edges = scratch.write(links.toDF("a", "b").filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     while True:
-        after = _written(_star(_star(edges, larger=True), larger=False))
-        # every step lowers the sum of roots or leaves the stars as they are
-        same = after.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first() == edges.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        after = scratch.write(_star(_star(edges, larger=True), larger=False))
+        # equal numbers of edges and equal sums of their hashes: the stars are final
+        before, now = (e.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first() for e in (edges, after))
         edges = after
-        if same:
+        if before == now:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))

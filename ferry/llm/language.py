@@ -24,7 +24,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +40,7 @@ SAMPLE_TEXTS = 128
 SAMPLE_CHARS = 60_000
 
 #: Distinct words whose phrase counts one task keeps; a full table starts anew.
-TABLE_WORDS = 400_000
+TABLE_WORDS = 250_000
 
 UNKNOWN = "und"
 
@@ -110,13 +109,6 @@ def sample_texts(labelled: DataFrame, text: str = "text", lang: str = "lang") ->
     return samples
 
 
-@lru_cache(maxsize=1)
-def _parsers(samples: tuple[tuple[str, str], ...]) -> tuple[list[str], np.ndarray, list[SuffixAutomaton], dict[str, int], list[list[int]]]:
-    names = [name for name, _ in samples]
-    bits = np.array([np.log2(len(text) + 1) for _, text in samples])
-    return names, bits, [SuffixAutomaton(text) for _, text in samples], {}, []
-
-
 def identify(docs: DataFrame, samples: dict[str, str], text: str = "text") -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``.
 
@@ -127,7 +119,11 @@ def identify(docs: DataFrame, samples: dict[str, str], text: str = "text") -> Da
 
     @F.arrow_udf("struct<lang_pred: string, score: double>")
     def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        names, bits, automata, table, rows = _parsers(shared.value)
+        names = [name for name, _ in shared.value]
+        bits = np.array([np.log2(len(sample) + 1) for _, sample in shared.value])
+        automata = [SuffixAutomaton(sample) for _, sample in shared.value]
+        table: dict[str, int] = {}
+        rows: list[list[int]] = []
         for texts in batches:
             langs, scores = [], []
             for value in texts:

@@ -18,8 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ferry.llm.scratch import Scratch
 from ferry.llm.urls import host_of
-from ferry.session import new_run_folder
 from ferry.sources.tables import read_table
 
 #: Share of a host's pages above which a line is boilerplate.
@@ -46,7 +46,6 @@ def drop_boilerplate(
     pages: DataFrame, host: str, text: str = "text", max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES
 ) -> DataFrame:
     """``pages`` with boilerplate lines removed from ``text`` and ``dropped_lines``, their number."""
-    spark = pages.sparkSession
     lines = F.filter(F.split(text, "\n"), lambda line: F.trim(line) != "")
     hashes = F.array_distinct(F.transform(lines, _hashed))
     held = pages.filter(F.col(host).isNotNull()).select(F.col(host).alias("_host"), F.explode_outer(F.array_append(hashes, F.lit(None).cast("long"))).alias("line"))
@@ -57,10 +56,9 @@ def drop_boilerplate(
         F.collect_list(F.when(F.col("line").isNotNull(), F.struct("line", "pages"))).alias("lines"),
     )
     boilerplate = found.select("_host", F.filter("lines", lambda x: x["pages"] > max_ratio * F.col("total"))["line"].alias("_boilerplate")).filter(F.size("_boilerplate") > 0)
-    folder = new_run_folder(spark, "boilerplate")
-    boilerplate.write.parquet(folder)
+    boilerplate = Scratch(pages.sparkSession, "boilerplate").write(boilerplate)
 
-    joined = pages.join(spark.read.parquet(folder), F.col(host) == F.col("_host"), "left")
+    joined = pages.join(boilerplate, F.col(host) == F.col("_host"), "left")
     parts = F.split(text, "\n")
     kept = F.filter(parts, lambda line: (F.trim(line) == "") | ~F.array_contains("_boilerplate", _hashed(line)))
     judged = joined.withColumn("_kept", F.when(F.col("_boilerplate").isNotNull(), kept))

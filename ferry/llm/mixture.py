@@ -32,8 +32,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ferry.llm.scratch import Scratch
 from ferry.llm.words import n_words
-from ferry.session import new_run_folder
 from ferry.sources.tables import read_table
 
 _PLAN = "src int, source string, source_size long, target double, blocks long, whole int, rest double"
@@ -109,7 +109,7 @@ def _deal(sized: DataFrame, sources: DataFrame) -> DataFrame:
     return dealt.withColumn("block", F.pmod("place", F.col("blocks")))
 
 
-def plan(sized: DataFrame, recipe: Recipe) -> tuple[DataFrame, DataFrame]:
+def plan(sized: DataFrame, recipe: Recipe, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """The mixture's plan: one row per source, and one per source and block with its
     draws (``epoch``, ``shard``) and, for a block taken in part, the ``chosen`` places.
 
@@ -123,7 +123,7 @@ def plan(sized: DataFrame, recipe: Recipe) -> tuple[DataFrame, DataFrame]:
     for i, (source, size) in enumerate(sorted(sizes.items(), key=lambda s: (s[0] is None, s[0] or ""))):
         whole = int(targets[source] // size) if size else 0
         rows.append((i, source, size, targets[source], max(1, -(-size // recipe.block_words)), whole, targets[source] - whole * size))
-    sources = spark.createDataFrame(rows, _PLAN)
+    sources = scratch.write(spark.createDataFrame(rows, _PLAN).coalesce(1))
 
     dealt = _deal(sized, sources)
     before = Window.partitionBy("src").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
@@ -134,9 +134,7 @@ def plan(sized: DataFrame, recipe: Recipe) -> tuple[DataFrame, DataFrame]:
         .withColumn("partly", (F.col("rest") > 0) & (F.col("rest") < F.col("words")))
         .withColumn("epochs", F.col("whole") + (F.col("rest") > 0).cast("int"))
     )
-    folder = new_run_folder(spark, "mixture-blocks")
-    blocks.write.parquet(folder)
-    blocks = spark.read.parquet(folder)
+    blocks = scratch.write(blocks)
 
     last = dealt.drop("rest").join(blocks.filter("partly").select("src", "block", "rest"), ["src", "block"])
     chosen = last.select("src", "block", "place", "size", "rest").groupBy("src").applyInPandas(_fill, "src int, block long, chosen array<long>")
@@ -162,12 +160,10 @@ def plan(sized: DataFrame, recipe: Recipe) -> tuple[DataFrame, DataFrame]:
     return sources, drawn.join(chosen, ["src", "block"], "left")
 
 
-def _draws(docs: DataFrame, recipe: Recipe, folder: str) -> DataFrame:
+def _draws(docs: DataFrame, sized: DataFrame, recipe: Recipe, scratch: Scratch) -> DataFrame:
     """``docs`` (with ``size`` and ``place``) with source plan and the draws of each."""
-    spark = docs.sparkSession
-    sources, blocks = plan(spark.read.parquet(f"{folder}/sizes"), recipe)
-    blocks.write.parquet(f"{folder}/draws")  # its measured size decides how it is joined
-    dealt = _deal(docs, sources).join(spark.read.parquet(f"{folder}/draws"), ["src", "block"], "left")
+    sources, blocks = plan(sized, recipe, scratch)
+    dealt = _deal(docs, sources).join(scratch.write(blocks), ["src", "block"], "left")
     taken = F.filter("draws", lambda d: (d["epoch"] <= F.col("whole")) | F.col("chosen").isNull() | F.array_contains("chosen", F.col("place")))
     return dealt.withColumn("draws", F.coalesce(taken, F.expr("CAST(array() AS array<struct<epoch: int, shard: bigint>>)")))
 
@@ -177,9 +173,9 @@ def mix(docs: DataFrame, recipe: Recipe = Recipe(), key: str = "doc_id", source:
     to shards and shuffled inside them. Columns are those of ``docs`` and ``shard``."""
     kept = [F.col(c) for c in docs.columns if c != "shard"]
     sized = docs.select(F.struct(*kept).alias("doc"), F.col(source).alias("source"), n_words(text).alias("size"), F.xxhash64(F.lit(recipe.seed), key).alias("place"))
-    folder = new_run_folder(docs.sparkSession, "mixture")
-    sized.select("source", "size", "place").write.parquet(f"{folder}/sizes")
-    drawn = _draws(sized, recipe, folder).select("doc", "place", F.explode("draws").alias("draw"))
+    scratch = Scratch(docs.sparkSession, "mixture")
+    small = scratch.write(sized.select("source", "size", "place"))
+    drawn = _draws(sized, small, recipe, scratch).select("doc", "place", F.explode("draws").alias("draw"))
     placed = drawn.select("doc.*", F.col("draw.shard").alias("shard"), F.xxhash64("place", "draw.epoch").alias("_order"))
     return placed.repartition("shard").sortWithinPartitions("shard", "_order").drop("_order")
 
@@ -188,8 +184,7 @@ def document_mixture(spark: SparkSession, root: str) -> DataFrame:
     """Words that the default mixture takes of every document, beside the size of its
     source and the source's target."""
     docs = read_table(spark, root, "documents")
-    folder = new_run_folder(spark, "mixture")
-    recipe = Recipe()
-    docs.select("doc_id", "source", n_words("text").alias("size"), F.xxhash64(F.lit(recipe.seed), "doc_id").alias("place")).write.parquet(f"{folder}/sizes")
-    drawn = _draws(spark.read.parquet(f"{folder}/sizes"), recipe, folder)
+    scratch, recipe = Scratch(spark, "mixture"), Recipe()
+    sized = scratch.write(docs.select("doc_id", "source", n_words("text").alias("size"), F.xxhash64(F.lit(recipe.seed), "doc_id").alias("place")))
+    drawn = _draws(sized, sized, recipe, scratch)
     return drawn.select("doc_id", "size", "source_size", "target", (F.size("draws") * F.col("size")).cast("long").alias("taken"))

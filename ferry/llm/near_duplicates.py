@@ -36,9 +36,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferry.llm.components import components
+from ferry.llm.scratch import Scratch
 from ferry.llm.shingles import WordHashes, mixed, shingle_set
 from ferry.llm.words import utf8
-from ferry.session import new_run_folder
 from ferry.sources.tables import read_table
 
 #: Least overlap of linked sets, in percent of their union.
@@ -161,19 +161,22 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).take(pa.array(kept, pa.int64()))
 
 
+def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's set hash and size, from the blocks' first rows."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            columns = [np.frombuffer(row[name], kind).astype(np.int64) for name, kind in (("ids", "<i8"), ("sets", "<i8"), ("sizes", "<u4"))]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "node", "n"])
+
+
 class _Join:
     """Candidate pairs, verified links and components of one join."""
 
-    def __init__(self, texts: DataFrame, prefixes: DataFrame):
-        self.spark, self.texts, self.prefixes = texts.sparkSession, texts, prefixes
+    def __init__(self, texts: DataFrame, prefixes: DataFrame, scratch: Scratch):
+        self.texts, self.prefixes, self.scratch = texts, prefixes, scratch
         self.links: DataFrame | None = None
         self.checked: DataFrame | None = None
 
-    def written(self, rows: DataFrame, what: str) -> DataFrame:
-        folder = new_run_folder(self.spark, f"near-duplicates-{what}")
-        rows.write.parquet(folder)
-        return self.spark.read.parquet(folder)
-
     def compare(self, pairs: DataFrame, all_tokens: bool) -> None:
         """Verify the pairs that were not compared before. ``all_tokens`` tells that the
         pairs come from every prefix shingle that they share, so also from the first."""
@@ -185,11 +188,11 @@ class _Join:
         new = pairs.filter(fits).select("a", "b").distinct()
         if self.checked is not None:
             new = new.join(self.checked, ["a", "b"], "left_anti")
-        new = self.written(new, "pairs")
+        new = self.scratch.write(new)
         if new.isEmpty():
             return
         joined = new.join(self.texts.toDF("b", "b_text"), "b").join(self.texts.toDF("a", "a_text"), "a").sortWithinPartitions("a")
-        links = self.written(joined.select("a", "b", "a_text", "b_text").mapInArrow(_verify, "a long, b long"), "links")
+        links = self.scratch.write(joined.select("a", "b", "a_text", "b_text").mapInArrow(_verify, "a long, b long"))
         self.links = links if self.links is None else self.links.union(links)
         self.checked = new if self.checked is None else self.checked.union(new)
 
@@ -197,10 +200,10 @@ class _Join:
         """Prefix shingles that nodes of different components share, with the components."""
         rows = self.prefixes.withColumn("root", F.col("node"))
         if self.links is not None:
-            roots = self.written(components(self.links), "roots")
+            roots = self.scratch.write(components(self.links, self.scratch))
             rows = self.prefixes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         open_tokens = rows.groupBy("token").agg(F.min("root").alias("least"), F.max("root").alias("most")).filter("least <> most")
-        return self.written(rows.join(open_tokens.select("token"), "token"), "open")
+        return self.scratch.write(rows.join(open_tokens.select("token"), "token"))
 
     def run(self) -> DataFrame | None:
         """Links that connect all similar nodes."""
@@ -215,7 +218,7 @@ class _Join:
             if turn < STAR_ROUNDS:
                 unused = rows if used is None else rows.join(used, ["token", "node"], "left_anti")
                 first = F.min(F.struct("own", "node", "root", "size", "place")).alias("first")
-                others = self.written(unused.groupBy("token").agg(first).select("token", "first.*"), "centres")
+                others = self.scratch.write(unused.groupBy("token").agg(first).select("token", "first.*"))
                 used = others.select("token", "node") if used is None else used.union(others.select("token", "node"))
             crossing = side(others, "a").join(side(rows, "b"), "token").filter("a_root <> b_root")
             last = turn == STAR_ROUNDS
@@ -231,43 +234,29 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges = int(max(1, -(-total // BLOCK_BYTES)))
 
-    folder = new_run_folder(spark, "near-duplicates-blocks")
-    docs.mapInArrow(_blocks(ranges), _BLOCK).write.parquet(folder)
-    blocks = spark.read.parquet(folder)
+    scratch = Scratch(spark, "near-duplicates")
+    blocks = scratch.write(docs.mapInArrow(_blocks(ranges), _BLOCK))
     heads = blocks.filter("part = -1")
     repeated = blocks.filter("part >= 0").groupBy("part").applyInArrow(_repeated, "block long, ids binary, sizes binary, sets binary")
     gathered = heads.unionByName(repeated.withColumn("part", F.lit(0).cast("long")))
-    prefixes = gathered.groupBy("block").applyInArrow(_prefixes, "token long, node long, size int, place int, own float").distinct()
+    prefixes = scratch.write(gathered.groupBy("block").applyInArrow(_prefixes, "token long, node long, size int, place int, own float").distinct())
+    sets = scratch.write(heads.select("ids", "sets", "sizes").mapInArrow(_members, "id long, node long, n long"))
 
-    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(row[n], t)) for n, t in (("ids", "<i8"), ("sets", "<i8"), ("sizes", "<u4"))], ["id", "node", "n"]).cast(
-                    pa.schema([("id", pa.int64()), ("node", pa.int64()), ("n", pa.int64())])
-                )
-
-    sets = heads.select("ids", "sets", "sizes").mapInArrow(members, "id long, node long, n long")
-    folder = new_run_folder(spark, "near-duplicates-sets")
-    sets.write.parquet(folder)
-    sets = spark.read.parquet(folder)
     nodes = sets.filter("n > 0").groupBy("node").agg(F.min("id").alias("id"))
-
-    folder = new_run_folder(spark, "near-duplicates-prefixes")
-    prefixes.write.parquet(folder)
-    prefixes = spark.read.parquet(folder)
     shared = prefixes.groupBy("token").agg(F.min("node").alias("least"), F.max("node").alias("most")).filter("least <> most")
-    involved = prefixes.join(shared, "token").select("node").distinct()
-    folder = new_run_folder(spark, "near-duplicates-texts")
-    docs.join(nodes.join(involved, "node"), "id").dropDuplicates(["node"]).select("node", "text").write.parquet(folder)
+    compared = scratch.write(nodes.join(prefixes.join(shared, "token").select("node").distinct(), "node"))
+    texts = scratch.write(docs.join(compared, "id").dropDuplicates(["node"]).select("node", "text"))
 
-    links = _Join(spark.read.parquet(folder), prefixes).run()
+    links = _Join(texts, prefixes, scratch).run()
     named = nodes.withColumn("root", F.col("node"))
     if links is not None:
-        named = nodes.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+        named = nodes.join(components(links, scratch), "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = named.groupBy("root").agg(F.min("id").alias("component"))
-    classes = named.join(least, "root").select("node", "component")
-    found = sets.join(classes, "node", "left")
-    return found.select(F.col("id").alias(key), F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("id")).alias("component_id"))
+    found = sets.join(named.join(least, "root").select("node", "component"), "node", "left")
+    component = F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("id"))
+    result = Scratch(spark, "near-duplicates").write(found.select(F.col("id").alias(key), F.col("n").alias("n_shingles"), component.alias("component_id")))
+    scratch.remove()
+    return result
 
 
 def document_components(spark: SparkSession, root: str) -> DataFrame:

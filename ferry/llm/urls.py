@@ -24,7 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferry.session import new_run_folder
+from ferry.llm.scratch import Scratch
 from ferry.sources.tables import read_table
 
 #: Path segments that the tree tells apart; deeper ones share the last node's verdict.
@@ -82,9 +82,8 @@ def match_rules(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return F.coalesce(*fitting, F.lit(None).cast("struct<rule: string, verdict: string>"))
 
 
-def _templates(judged: DataFrame) -> DataFrame:
+def _templates(judged: DataFrame, scratch: Scratch) -> DataFrame:
     """``judged`` with ``template``, its path's segments with rare ones as wildcards."""
-    spark = judged.sparkSession
     segments = F.slice(F.filter(F.split("path", "/"), lambda s: s != ""), 1, MAX_DEPTH)
     paths = judged.withColumn("_segments", segments)
     placed = F.transform("_segments", lambda s, i: F.concat(i.cast("string"), F.lit("/"), s))
@@ -98,22 +97,19 @@ def _templates(judged: DataFrame) -> DataFrame:
     # at most MAX_DEPTH / MIN_SHARE segments reach the share, and so the driver
     total = everywhere.filter(F.col("segment").isNull()).select(F.col("pages").alias("total"))
     overall = [r["segment"] for r in everywhere.join(F.broadcast(total), F.col("pages") >= MIN_SHARE * F.col("total")).filter(F.col("segment").isNotNull()).collect()]
-    folder = new_run_folder(spark, "url-segments")
-    common.select("host", F.filter("found", lambda x: x["pages"] >= MIN_SHARE * F.col("total"))["segment"].alias("_common")).write.parquet(folder)
+    common = scratch.write(common.select("host", F.filter("found", lambda x: x["pages"] >= MIN_SHARE * F.col("total"))["segment"].alias("_common")))
     shared = F.array(*map(F.lit, sorted(overall))).cast("array<string>")
-    joined = paths.join(spark.read.parquet(folder), "host", "left").withColumn("_common", F.array_union(F.coalesce("_common", F.array().cast("array<string>")), shared))
+    joined = paths.join(common, "host", "left").withColumn("_common", F.array_union(F.coalesce("_common", F.array().cast("array<string>")), shared))
     kept = F.transform("_segments", lambda s, i: F.when(F.array_contains("_common", F.concat(i.cast("string"), F.lit("/"), s)), s).otherwise("*"))
     return joined.withColumn("template", F.array_join(kept, "/")).drop("_segments", "_common")
 
 
-def _judge_templates(pages: DataFrame) -> DataFrame:
+def _judge_templates(pages: DataFrame, scratch: Scratch) -> DataFrame:
     """The smoothed share of blocked pages (``blocked``) of every host and template."""
     counted = pages.groupBy("host", "template").agg(
         F.count("ruled").alias("labelled"), F.count(F.when(F.col("ruled.verdict") == "block", 1)).alias("bad")
     )
-    folder = new_run_folder(pages.sparkSession, "url-templates")
-    counted.write.parquet(folder)
-    counted = pages.sparkSession.read.parquet(folder)
+    counted = scratch.write(counted)
     parts = F.split("template", "/")
     depths = F.when(F.col("template") == "", F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.size(parts)))
     nodes = counted.withColumn("depth", F.explode(depths)).withColumn("node", F.array_join(F.slice(parts, 1, F.col("depth")), "/"))
@@ -136,13 +132,12 @@ def _judge_templates(pages: DataFrame) -> DataFrame:
 def filter_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, url: str = "url") -> DataFrame:
     """``pages`` with ``host``, ``path``, the fitting ``rule``, ``template``, the share of
     blocked pages among its like (``blocked``) and the ``verdict``."""
-    spark = pages.sparkSession
+    scratch = Scratch(pages.sparkSession, "urls")
     split = pages.withColumns({"host": host_of(url), "path": path_of(url)})
-    judged = _templates(split.withColumn("ruled", match_rules(F.col("host"), F.col("path"), rules)))
-    folder = new_run_folder(spark, "url-verdicts")
-    _judge_templates(judged).write.parquet(folder)
+    judged = _templates(split.withColumn("ruled", match_rules(F.col("host"), F.col("path"), rules)), scratch)
+    verdicts = scratch.write(_judge_templates(judged, scratch))
     learned = F.when(F.col("blocked") >= 0.5, "block").otherwise("allow")
-    joined = judged.join(spark.read.parquet(folder), ["host", "template"], "left")
+    joined = judged.join(verdicts, ["host", "template"], "left")
     return joined.withColumns({"rule": F.col("ruled.rule"), "verdict": F.coalesce(F.col("ruled.verdict"), learned)}).drop("ruled")
 
 
