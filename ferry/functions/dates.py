@@ -24,15 +24,22 @@ def parse_day_first(text: Column) -> Column:
     return F.when(text.rlike(_DAY_FIRST), iso.try_cast("timestamp_ntz"))
 
 
+def _month_first(ts: Column) -> Column:
+    """``MM/dd/yyyy`` of a naive time, from its text: formatting would apply the session's zone."""
+    iso = ts.cast("string")
+    return F.concat(F.substring(iso, 6, 2), F.lit("/"), F.substring(iso, 9, 2), F.lit("/"), F.substring(iso, 1, 4))
+
+
 def month_first_date(text: Column) -> Column:
     """Day-first time text printed as ``MM/dd/yyyy``."""
-    return F.date_format(parse_day_first(text), "MM/dd/yyyy")
+    return _month_first(parse_day_first(text))
 
 
 def shifted(text: Column, hours: int = 3) -> Column:
     """Day-first time text plus a fixed number of hours (not a zone conversion),
     printed as ``MM/dd/yyyy HH:mm``."""
-    return F.date_format(parse_day_first(text) + F.make_dt_interval(hours=F.lit(hours)), "MM/dd/yyyy HH:mm")
+    moved = parse_day_first(text) + F.make_dt_interval(hours=F.lit(hours))
+    return F.concat(_month_first(moved), F.lit(" "), F.substring(moved.cast("string"), 12, 5))
 
 
 def format_stamp(ts: Column, style: str = "yyyy-MM-dd HH:mm:ss") -> Column:

@@ -27,7 +27,7 @@ def select_transitions(actions: DataFrame, step: str) -> DataFrame:
         F.max_by(F.struct("node_id", "completion_code"), F.when(matches, F.struct("position", "node_id", "completion_code"))).alias("_t"),
         F.max(matches.cast("int")).alias("_any"),
     )
-    hit = F.col("_any") == 1
+    hit = F.coalesce(F.col("_any") == 1, F.lit(False))  # null if no action has a name
     node = F.when(hit, F.col("_t.node_id"))
     code = F.when(hit, F.col("_t.completion_code"))
     payload = F.when(

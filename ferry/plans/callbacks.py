@@ -27,12 +27,14 @@ def _value(body: Column, key: str) -> Column:
 def validate(callbacks: DataFrame) -> DataFrame:
     """``arrival``, ``reject`` and, for accepted callbacks, ``filing_id`` and ``archive_id``.
 
-    The body is checked with ``json_object_keys``, which is null for anything that
-    is not a JSON object (cut-off text included), so a key present with a null
-    value still counts as present.
+    ``json_object_keys`` reads the first object of a text, so a key present with a null
+    value still counts as present. Whether the text is that object and nothing else
+    shows when it is parsed as the only element of an array.
     """
     body = F.col("body")
-    keys = F.json_object_keys(body)
+    parsed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    whole = parsed.isNotNull() & F.try_variant_get(parsed, "$[1]", "variant").isNull()
+    keys = F.when(whole, F.json_object_keys(body))
     reject = F.when(keys.isNull() | (F.size(keys) == 0), F.lit(EMPTY))
     for key in REQUIRED_KEYS:
         reject = reject.when(~F.array_contains(keys, F.lit(key)), F.lit(f"MISSING_{key}"))

@@ -26,14 +26,14 @@ def _make_writer(root: str):
         if root.startswith("file:"):
             filesystem, base = pafs.LocalFileSystem(), "/" + root[len("file:"):].lstrip("/")
         elif "://" in root:
-            filesystem, base = pafs.FileSystem.from_uri(root)
+            # Spark's scheme for S3 has another name here
+            filesystem, base = pafs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
         else:
             filesystem, base = pafs.LocalFileSystem(), root
         base = base.rstrip("/")
-        for folder in ("DATA", "METADATA"):
-            filesystem.create_dir(f"{base}/{folder}", recursive=True)
 
         def put(path: str, payload: bytes) -> None:
+            filesystem.create_dir(path.rpartition("/")[0], recursive=True)  # a name may hold a slash
             temporary = f"{path}.{uuid.uuid4().hex}.tmp"
             with filesystem.open_output_stream(temporary) as stream:
                 stream.write(payload)
