@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ferry.sources.reports import (
     ATTACHMENT,
@@ -100,26 +101,40 @@ def principals(records: DataFrame) -> DataFrame:
 
 
 def subforms(records: DataFrame) -> DataFrame:
-    """One row per subform row of subform fields (type 24) with its named field texts."""
+    """One row per subform row of subform fields (type 24) with its named field texts,
+    followed by the rows of the subforms inside it."""
+    names = F.col("names")
+
+    def rows_of(fields: Column, levels: int) -> Column:
+        held = F.filter(named_fields(F.coalesce(fields, F.array()), names), lambda t: t["f"]["_type"] == SUBFORM)
+
+        def row(field: Column, form: Column, position: Column) -> Column:
+            pairs = F.transform(
+                named_fields(F.coalesce(form["Field"], F.array()), names), lambda t: F.struct(t["name"].alias("name"), _text(t["f"]).alias("value"))
+            )
+            own = F.struct(
+                field["name"].alias("name"),
+                (position + 1).cast("int").alias("position"),
+                form["_contentId"].try_cast("bigint").alias("content_id"),
+                last_wins_map(pairs).alias("fields"),
+            )
+            return F.concat(F.array(own), rows_of(form["Field"], levels - 1)) if levels > 1 else F.array(own)
+
+        return F.flatten(
+            F.transform(held, lambda t: F.flatten(F.transform(F.coalesce(t["f"]["Subform"], F.array()), lambda s, i: row(t, s, i))))
+        )
+
     nodes = records.select("page_id", "names", F.explode("nodes").alias("n"))
-    fields = nodes.select(
-        "page_id", "names", F.col("n.content_id").alias("record_id"), F.explode(named_fields(F.col("n.fields"), F.col("names"))).alias("t")
-    ).filter(F.col("t.f._type") == SUBFORM)
-    rows = fields.select(
-        "page_id", "names", "record_id", F.col("t.name").alias("name"), F.posexplode(F.coalesce(F.col("t.f.Subform"), F.array())).alias("_pos", "s")
-    )
-    pairs = F.transform(
-        named_fields(F.coalesce(F.col("s.Field"), F.array()), F.col("names")),
-        lambda t: F.struct(t["name"].alias("name"), _text(t["f"]).alias("value")),
-    )
-    return rows.select(
-        "page_id",
-        "record_id",
-        "name",
-        (F.col("_pos") + 1).cast("int").alias("position"),
-        F.col("s._contentId").try_cast("bigint").alias("content_id"),
-        last_wins_map(pairs).alias("fields"),
-    )
+    levels = _subform_levels(nodes.select("n.fields").schema["fields"].dataType.elementType)
+    rows = nodes.select("page_id", F.col("n.content_id").alias("record_id"), F.explode(rows_of(F.col("n.fields"), levels)).alias("s"))
+    return rows.select("page_id", "record_id", "s.*")
+
+
+def _subform_levels(field: T.StructType) -> int:
+    """Levels of subforms that a field's type declares."""
+    if "Subform" not in field.names:
+        return 0
+    return 1 + _subform_levels(field["Subform"].dataType.elementType["Field"].dataType.elementType)
 
 
 def own_pairs(records: DataFrame, types: Sequence[str] | None = None) -> Column:

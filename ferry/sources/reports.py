@@ -13,30 +13,41 @@ A report run is fetched as pages; each page is one row of ``report_pages`` whose
       </Record>
     </Records>
 
-Each page is parsed once with Spark's ``from_xml`` against a schema declared to
-:data:`MAX_DEPTH` levels of nested records. Everything after the parse is a
+Each page is parsed once with Spark's ``from_xml``. Its schema declares as many levels of
+nested records and subforms as the pages hold: :func:`page_levels` finds them first, in one
+pass over the text. Everything after the parse is a
 projection or an ``explode`` of that row: a page carries its own field catalog, so
 names are resolved inside the row and decoding a page needs no shuffle. A page
 holds a bounded number of records, so a parsed row stays small however large the
 report grows; parallelism comes from the number of pages.
 
 A page is accepted when its body is well-formed XML whose root element is
-``Records`` with an integer ``count``. Well-formed HTML parses to an empty struct,
-so the root name is checked on the text as well.
+``Records`` with an integer ``count``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ferry.functions import xml
 from ferry.sources.tables import spread
 
-#: Levels of nested ``Record`` elements the schema declares (the reports use two).
-MAX_DEPTH = 3
+
+class Levels(NamedTuple):
+    """Levels of ``Record`` and of ``Subform`` elements within each other."""
+
+    records: int
+    subforms: int
+
+
+#: Levels that are declared even where the pages hold fewer, so that the columns of nested
+#: records stay the same from one ordinary report to the next.
+USUAL_LEVELS = Levels(3, 1)
 
 #: Reasons a page is rejected.
 NULL_BODY = "NULL_BODY"
@@ -65,7 +76,7 @@ def _items(name: str) -> T.StructField:
     return T.StructField(name, T.ArrayType(_struct("_id", "_VALUE")))
 
 
-def field_schema(with_subforms: bool = True) -> T.StructType:
+def field_schema(subforms: int = USUAL_LEVELS.subforms) -> T.StructType:
     """One ``Field`` element with every value shape it may carry; all leaves as text."""
     fields = [
         "_id",
@@ -78,66 +89,66 @@ def field_schema(with_subforms: bool = True) -> T.StructType:
         T.StructField("Groups", _struct(_items("Group"))),
         T.StructField("Users", _struct(_items("User"))),
     ]
-    if with_subforms:
-        subform = _struct("_contentId", T.StructField("Field", T.ArrayType(field_schema(False))))
+    if subforms > 0:
+        subform = _struct("_contentId", T.StructField("Field", T.ArrayType(field_schema(subforms - 1))))
         fields.append(T.StructField("Subform", T.ArrayType(subform)))
     return _struct(*fields)
 
 
-def record_schema(depth: int = MAX_DEPTH) -> T.StructType:
-    fields = ["_contentId", "_levelId", "_moduleId", T.StructField("Field", T.ArrayType(field_schema()))]
-    if depth > 1:
-        fields.append(T.StructField("Record", T.ArrayType(record_schema(depth - 1))))
+def record_schema(levels: Levels = USUAL_LEVELS) -> T.StructType:
+    fields = ["_contentId", "_levelId", "_moduleId", T.StructField("Field", T.ArrayType(field_schema(levels.subforms)))]
+    if levels.records > 1:
+        fields.append(T.StructField("Record", T.ArrayType(record_schema(levels._replace(records=levels.records - 1)))))
     return _struct(*fields)
 
 
-def page_schema(depth: int = MAX_DEPTH) -> T.StructType:
+def page_schema(levels: Levels = USUAL_LEVELS) -> T.StructType:
     definition = _struct("_id", "_guid", "_name", "_alias")
     metadata = _struct(T.StructField("FieldDefinitions", _struct(T.StructField("FieldDefinition", T.ArrayType(definition)))))
     return _struct(
         "_count",
         T.StructField("Metadata", metadata),
-        T.StructField("Record", T.ArrayType(record_schema(depth))),
-        "_corrupt_record",
+        T.StructField("Record", T.ArrayType(record_schema(levels))),
     )
 
 
-_XML_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt_record",
-    # text is kept exactly as sent, surrounding spaces included
-    "ignoreSurroundingSpaces": "false",
-}
+_ROOT = "Records"
 
-_ROOT_IS_RECORDS = r"^\s*(<\?xml[^>]*\?>\s*)?<Records[\s/>]"
 
+def page_levels(pages: DataFrame) -> Levels:
+    """The deepest nesting among the pages, at least :data:`USUAL_LEVELS`."""
+    body = F.col("body")
+    deepest = pages.agg(F.max(xml.nesting(body, "Record")), F.max(xml.nesting(body, "Subform"))).first()
+    return Levels(*(max(found or 0, usual) for found, usual in zip(deepest, USUAL_LEVELS)))
 
-def parse_pages(pages: DataFrame, depth: int = MAX_DEPTH) -> DataFrame:
+
+def parse_pages(pages: DataFrame, levels: Levels = USUAL_LEVELS) -> DataFrame:
     """Every page with its parsed document ``doc`` and a reject ``reason`` (null if accepted).
 
-    The parse sits under a one-row ``inline`` so that it is evaluated once per page
-    even when later filters and projections refer to it several times.
+    ``doc`` holds nested records down to ``levels``. The parse sits under a one-row
+    ``inline`` so that it is evaluated once per page even when later filters and
+    projections refer to it several times.
     """
     if not pages.isStreaming:
         pages = spread(pages.select(*PAGE_COLUMNS, "body"))
-    body = F.col("body")
-    doc = F.from_xml(body, page_schema(depth), _XML_OPTIONS)
-    parsed = pages.select(*PAGE_COLUMNS, "body", F.inline(F.array(F.struct(doc.alias("doc")))))
-    count = F.col("doc._count").try_cast("bigint")
+    whole = xml.parse_whole(F.col("body"), _ROOT, page_schema(levels))
+    parsed = pages.select(*PAGE_COLUMNS, F.col("body").isNull().alias("_empty"), F.inline(F.array(F.struct(whole.alias("_whole")))))
+    doc = xml.root_element(F.col("_whole"), _ROOT)
+    count = doc["_count"].try_cast("bigint")
     reason = (
-        F.when(body.isNull(), F.lit(NULL_BODY))
-        .when(F.col("doc._corrupt_record").isNotNull(), F.lit(MALFORMED))
-        .when(~body.rlike(_ROOT_IS_RECORDS), F.lit(NOT_RECORDS))
+        F.when(F.col("_empty"), F.lit(NULL_BODY))
+        .when(~xml.well_formed(F.col("_whole"), _ROOT), F.lit(MALFORMED))
+        .when(doc.isNull(), F.lit(NOT_RECORDS))
         .when(count.isNull(), F.lit(BAD_COUNT))
     )
-    return parsed.select(*PAGE_COLUMNS, count.alias("total"), "doc", reason.alias("reason"))
+    return parsed.select(*PAGE_COLUMNS, count.alias("total"), doc.alias("doc"), reason.alias("reason"))
 
 
-def accepted_pages(pages: DataFrame, report: str | None = None, depth: int = MAX_DEPTH) -> DataFrame:
+def accepted_pages(pages: DataFrame, report: str | None = None, levels: Levels = USUAL_LEVELS) -> DataFrame:
     """Accepted pages (optionally of one report) with ``total`` and the parsed ``doc``."""
     if report is not None:
         pages = pages.filter(F.col("report") == report)
-    return parse_pages(pages, depth).filter(F.col("reason").isNull()).drop("reason")
+    return parse_pages(pages, levels).filter(F.col("reason").isNull()).drop("reason")
 
 
 def rejected_pages(pages: DataFrame, report: str | None = None) -> DataFrame:
@@ -198,7 +209,7 @@ def _nodes(top: Column, depth: int) -> Column:
     return F.concat(F.array(node(top, empty_path, 1)), below(top, empty_path, 2))
 
 
-def page_records(pages: DataFrame, report: str | None = None, depth: int = MAX_DEPTH) -> DataFrame:
+def page_records(pages: DataFrame, report: str | None = None) -> DataFrame:
     """One row per top-level record of every accepted page, plus one row per rejected page.
 
     Columns: page meta, ``reason`` (null on record rows), ``total``, ``names`` (the
@@ -212,7 +223,8 @@ def page_records(pages: DataFrame, report: str | None = None, depth: int = MAX_D
     """
     if report is not None:
         pages = pages.filter(F.col("report") == report)
-    parsed = parse_pages(pages, depth)
+    levels = page_levels(pages)
+    parsed = parse_pages(pages, levels)
     accepted = F.col("reason").isNull()
     paged = parsed.select(
         *PAGE_COLUMNS, "reason", "total", F.when(accepted, field_names(F.col("doc"))).alias("names"), F.when(accepted, F.col("doc.Record")).alias("_recs")
@@ -229,11 +241,11 @@ def page_records(pages: DataFrame, report: str | None = None, depth: int = MAX_D
         rec["_contentId"].try_cast("bigint").alias("content_id"),
         rec["_levelId"].try_cast("bigint").alias("level_id"),
         F.size(F.coalesce(rec["Record"], F.array())).cast("int").alias("children"),
-        F.when(rec.isNotNull(), _nodes(rec, depth)).alias("nodes"),
+        F.when(rec.isNotNull(), _nodes(rec, levels.records)).alias("nodes"),
     )
 
 
-def nested_records(pages: DataFrame, levels: Mapping[int, str], report: str | None = None, depth: int = MAX_DEPTH) -> DataFrame:
+def nested_records(pages: DataFrame, levels: Mapping[int, str], report: str | None = None) -> DataFrame:
     """One row per top-level record of the accepted pages, its child records grouped
     under the name of their level, recursively.
 
@@ -247,6 +259,9 @@ def nested_records(pages: DataFrame, levels: Mapping[int, str], report: str | No
     Children are grouped by one pass over each record's own child array per level,
     inside the row: no join and no shuffle, and the cost is linear in the children.
     """
+    if report is not None:
+        pages = pages.filter(F.col("report") == report)
+    levels_held = page_levels(pages)
     names_of_levels = F.create_map(*[x for lvl, name in sorted(levels.items()) for x in (F.lit(int(lvl)), F.lit(name))]) if levels else None
 
     def level_name(rec: Column) -> Column:
@@ -261,7 +276,7 @@ def nested_records(pages: DataFrame, levels: Mapping[int, str], report: str | No
             rec["_levelId"].try_cast("bigint").alias("level_id"),
             last_wins_map(valued(named_fields(F.coalesce(rec["Field"], F.array()), F.col("names")))).alias("fields"),
         ]
-        if d < depth:
+        if d < levels_held.records:
             kids = F.coalesce(rec["Record"], F.array())
             groups = F.array_distinct(F.transform(kids, level_name))
             entry = F.transform(
@@ -271,16 +286,16 @@ def nested_records(pages: DataFrame, levels: Mapping[int, str], report: str | No
             fields.append(F.map_from_entries(entry).alias("children"))
         return F.struct(*fields)
 
-    parsed = accepted_pages(pages, report, depth)
+    parsed = accepted_pages(pages, None, levels_held)
     catalogued = parsed.select(*PAGE_COLUMNS, field_names(F.col("doc")).alias("names"), F.col("doc.Record").alias("_recs"))
     tops = catalogued.select(*PAGE_COLUMNS, "names", F.posexplode("_recs").alias("_pos", "_rec"))
     return tops.select(*PAGE_COLUMNS, (F.col("_pos") + 1).cast("int").alias("position"), node(F.col("_rec"), 1).alias("record"))
 
 
-def top_records(pages: DataFrame, report: str | None = None, depth: int = MAX_DEPTH) -> DataFrame:
+def top_records(pages: DataFrame, report: str | None = None) -> DataFrame:
     """One row per top-level record of the accepted pages (:func:`page_records`
     without the rejected pages and without ``reason``)."""
-    return page_records(pages, report, depth).filter(F.col("reason").isNull()).drop("reason")
+    return page_records(pages, report).filter(F.col("reason").isNull()).drop("reason")
 
 
 def rejects_of(records: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from tests import xml_oracle
 from tests.conftest import data_dir
 from tests.oracle import assert_same
 
-DEPTH = pages_source.MAX_DEPTH
+DEPTH = pages_source.USUAL_LEVELS.records
 
 
 def brute_nested(rec, names, levels, d=1):
