@@ -72,7 +72,7 @@ def decode_field_contents(records: DataFrame, body: str = "body") -> DataFrame:
     """One row per field of every content record.
 
     Columns: ``record_id``, ``sequential_id``, ``level_id``, ``field_id``, ``type``,
-    ``value_ids`` (value lists), ``user_ids`` and ``group_ids`` (user-and-group
+    ``value_ids`` (value lists; null when nothing is selected), ``user_ids`` and ``group_ids`` (user-and-group
     fields) and ``value`` (the raw value of any other field, as text; JSON text
     for structured values). Bodies that are not content records give no rows.
     """
@@ -94,7 +94,7 @@ def decode_field_contents(records: DataFrame, body: str = "body") -> DataFrame:
         "level_id",
         F.coalesce(F.col("fc.FieldId"), F.col("_key").try_cast("bigint")).alias("field_id"),
         t.alias("type"),
-        F.when(t == 4, F.coalesce(value_list["ValuesListIds"], F.array().cast("array<bigint>"))).alias("value_ids"),
+        F.when((t == 4) & (F.size(value_list["ValuesListIds"]) > 0), value_list["ValuesListIds"]).alias("value_ids"),
         F.when(t == 8, F.transform(F.coalesce(users_groups["UserList"], F.array()), lambda u: u["Id"])).alias("user_ids"),
         F.when(t == 8, F.transform(F.coalesce(users_groups["GroupList"], F.array()), lambda g: g["Id"])).alias("group_ids"),
         F.when(~t.isin(4, 8), value).alias("value"),

@@ -83,7 +83,7 @@ def test_field_contents_decoder(spark):
     }
     df = spark.createDataFrame([(json.dumps(body),), ("not json",)], "body string")
     got = {r.field_id: r for r in json_pages.decode_field_contents(df).collect()}
-    assert list(got[10].value_ids) == [71, 72] and got[14].value_ids == []
+    assert list(got[10].value_ids) == [71, 72] and got[14].value_ids is None
     assert (list(got[11].user_ids), list(got[11].group_ids)) == ([5], [6])
     assert got[12].value == "texto" and json.loads(got[13].value) == [{"ContentId": 212724, "LevelId": 34}]
     assert {r.record_id for r in got.values()} == {9} and got[12].sequential_id == 2

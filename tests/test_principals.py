@@ -75,6 +75,7 @@ def test_resolve_paths(spark):
         [(1, "a", None), (2, "b", 1), (3, "c", 2), (4, " d ", 99), (5, "e", 3), (6, "x", 7), (7, "y", 6)],
         "value_id bigint, name string, parent_id bigint",
     )
-    got = {r.value_id: (r.path, r.depth) for r in resolve_paths(values, max_depth=10).collect()}
+    got = {r.value_id: (r.path, r.depth) for r in resolve_paths(values).collect()}
     assert got[3] == ("a:b:c", 3) and got[5] == ("a:b:c:e", 4) and got[4] == (" d ", 1) and got[1] == ("a", 1)
-    assert got[6][1] == 10 and got[7][1] == 10
+    # 6 and 7 are each other's parents, so neither has a root
+    assert got[6] == got[7] == (None, None)
