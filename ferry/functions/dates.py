@@ -42,9 +42,19 @@ def shifted(text: Column, hours: int = 3) -> Column:
     return F.concat(_month_first(moved), F.lit(" "), F.substring(moved.cast("string"), 12, 5))
 
 
-def format_stamp(ts: Column, style: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Audit stamp or dated output name of a time."""
-    return F.date_format(ts, style)
+def audit_stamp(ts: Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` of a naive time, fractions of a second cut off."""
+    return F.substring(ts.cast("timestamp_ntz").cast("string"), 1, 19)
+
+
+def folder_stamp(ts: Column) -> Column:
+    """``yyyy-MM-dd_HH-mm-ss``, as run folders are named."""
+    return F.translate(audit_stamp(ts), " :", "_-")
+
+
+def day_stamp(ts: Column) -> Column:
+    """``yyyy_MM_dd``, as dated output files are named."""
+    return F.translate(F.substring(audit_stamp(ts), 1, 10), "-", "_")
 
 
 def after_midnight(ts: Column, as_of: str, days: int = 0) -> Column:

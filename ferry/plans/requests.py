@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ferry.functions import dates
 from ferry.operators import changes
 from ferry.operators.ranking import greatest_row, last_by
 from ferry.session import new_run_folder
@@ -248,3 +249,18 @@ def link_subrecords(spark: SparkSession, root: str) -> DataFrame:
 def last_request_per_filing(spark: SparkSession, root: str) -> DataFrame:
     """The request each reported filing ends up linked to, and how many list it."""
     return request_links(decoded_requests(Tables(spark, root).report_pages)).select("filing_id", "request_id", F.col("requests").cast("bigint"))
+
+
+def format_stamps(spark: SparkSession, root: str) -> DataFrame:
+    """Creation time of every request as audit columns, run folders and dated files print it."""
+    created = F.col("created_at")
+    return Tables(spark, root).requests.select(
+        "request_id", dates.audit_stamp(created).alias("audit"), dates.folder_stamp(created).alias("folder"), dates.day_stamp(created).alias("day")
+    )
+
+
+FORMAT_STAMPS_SQL = """
+SELECT request_id, strftime(created_at, '%Y-%m-%d %H:%M:%S') AS audit,
+       strftime(created_at, '%Y-%m-%d_%H-%M-%S') AS folder, strftime(created_at, '%Y_%m_%d') AS day
+FROM requests
+"""
