@@ -42,8 +42,10 @@ def _deltas(spark: SparkSession, path: str, schema) -> DataFrame:
     """All deltas written under ``path`` (empty when no batch has run yet)."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:  # the folder does not exist before the first batch
-        return spark.createDataFrame([], schema)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)  # the folder does not exist before the first batch
 
 
 def _file_stream(spark: SparkSession, path: str, schema, max_files: int | None):
