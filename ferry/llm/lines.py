@@ -4,6 +4,10 @@ A line that stands on a large share of a site's pages is navigation, a footer or
 notice, not content. Pages are grouped by host; the pages that hold a line, over all
 pages of the host, give its ratio, and lines above it are dropped from every page.
 
+Copies of a page are one page in both numbers: a text that was copied many times is
+content, not boilerplate. Near copies cannot be told apart by a hash; a page that would
+lose nearly all of its text is taken for one of them and stays whole.
+
 Lines are counted by hash, once per page and with a partial count on every mapper, so
 a host with most of the pages costs no more per task than others. A host keeps at most
 (lines per page / ratio) hashes; they are written first, so that the join back to the
@@ -28,6 +32,9 @@ MAX_RATIO = 0.08
 #: Pages that must hold a line before it can be boilerplate.
 MIN_PAGES = 8
 
+#: Share of a page's characters that must be left; a page that would keep less stays whole.
+LEAST_LEFT = 0.25
+
 _HIDDEN = r"(?is)<(script|style|head)\b.*?</\1\s*>|<!--.*?-->"
 _BLOCK = r"(?i)</?(?:p|div|li|ul|ol|nav|article|section|header|footer|main|aside|h[1-6]|br|tr|td|th|table|title|body|html|pre|blockquote)\b[^>]*>"
 
@@ -48,7 +55,9 @@ def drop_boilerplate(
     """``pages`` with boilerplate lines removed from ``text`` and ``dropped_lines``, their number."""
     lines = F.filter(F.split(text, "\n"), lambda line: F.trim(line) != "")
     hashes = F.array_distinct(F.transform(lines, _hashed))
-    held = pages.filter(F.col(host).isNotNull()).select(F.col(host).alias("_host"), F.explode_outer(F.array_append(hashes, F.lit(None).cast("long"))).alias("line"))
+    texts = pages.filter(F.col(host).isNotNull()).select(F.col(host).alias("_host"), F.xxhash64(text).alias("_copy"), hashes.alias("_lines"))
+    different = texts.dropDuplicates(["_host", "_copy"])
+    held = different.select("_host", F.explode_outer(F.array_append("_lines", F.lit(None).cast("long"))).alias("line"))
     # the row without a line, one per page, counts the pages of the host
     counts = held.groupBy("_host", "line").agg(F.count(F.lit(1)).alias("pages")).filter(F.col("line").isNull() | (F.col("pages") >= min_pages))
     found = counts.groupBy("_host").agg(
@@ -62,6 +71,8 @@ def drop_boilerplate(
     parts = F.split(text, "\n")
     kept = F.filter(parts, lambda line: (F.trim(line) == "") | ~F.array_contains("_boilerplate", _hashed(line)))
     judged = joined.withColumn("_kept", F.when(F.col("_boilerplate").isNotNull(), kept))
+    enough = F.length(F.array_join("_kept", "")) >= LEAST_LEFT * F.length(F.array_join(parts, ""))
+    judged = judged.withColumn("_kept", F.when(enough, F.col("_kept")))
     return judged.withColumns(
         {
             "dropped_lines": F.coalesce(F.size(parts) - F.size("_kept"), F.lit(0)),

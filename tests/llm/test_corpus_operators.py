@@ -135,6 +135,15 @@ def test_boilerplate_lines(spark):
     assert [(kept[i].text, kept[i].dropped_lines) for i in (90, 91, 92)] == [("menu\nmenu", 0), ("menu", 0), (None, 0)]
 
 
+def test_copies_are_not_boilerplate(spark):
+    copy = "\n".join(f"sentence {i} of a copied text" for i in range(8))
+    pages = [(i, f"own text of page {i}\nnotice") for i in range(100)] + [(100 + i, copy) for i in range(60)]
+    pages += [(200 + i, copy.replace("copied", "nearly copied").replace(f"sentence {i % 8}", f"changed {i}")) for i in range(40)]
+    kept = lines.drop_boilerplate(spark.createDataFrame([(i, "site", t) for i, t in pages], "id long, host string, text string"), "host")
+    texts = {r.id: r.text for r in kept.collect()}
+    assert texts == {i: t.removesuffix("\nnotice") for i, t in pages}
+
+
 def test_url_verdicts(spark):
     addresses = {
         "https://WWW.Example.org/en/123?q=1": ("www.example.org", "/en/123", "example.org/en/1", "block"),
