@@ -12,6 +12,11 @@ Sorting by what follows finds neighbours that go on alike. Within chunks of boun
 suffixes are also sorted by what precedes them, which finds those whose match lies
 mostly to the left. A passage in very many documents is streamed, not gathered.
 
+A match that is not next to its suffix in either order is missed by that. So every run of
+:data:`PASSAGE_WORDS` words over a kept position is hashed as well; a run outside the
+matches found so far is repeated if its hash has more than one document. As every run
+of that length covers a kept position, no passage is lost, however often it occurs.
+
 Texts are lower-cased (A-Z) and compared word by word, whatever the white space. Null and
 short texts have no passages. Repeated rows are not other documents: only documents
 with different ids match.
@@ -118,6 +123,22 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             last = tuple(x[-2:] for x in rows)
 
 
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hashes of the runs of words over kept positions, and whether a found match holds them."""
+    hashes = WordHashes()
+    for batch in batches:
+        columns = [[np.zeros(0, t)] for t in (np.int64, np.int64, np.int64, bool)]
+        for doc, text, places, starts, ends in zip(batch["id"].to_pylist(), utf8(batch["text"]), *(batch[n].to_pylist() for n in ("places", "starts", "ends")), strict=True):
+            runs = ngram_hashes(hashes(text.as_py()), PASSAGE_WORDS)
+            at = np.unique(np.array(places)[:, None] - np.arange(_WINDOW))
+            at = at[(at >= 0) & (at < len(runs))]
+            # found matches do not overlap, so only the last one that starts before can hold a run
+            end = np.array([0, *(ends or [])])[np.searchsorted(np.array(starts or [], dtype=np.int64), at, side="right")]
+            for column, values in zip(columns, (np.full(len(at), doc), at, runs[at].view(np.int64), at + PASSAGE_WORDS <= end), strict=True):
+                column.append(values)
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in columns], ["id", "start", "run", "held"])
+
+
 def _joined(spans: str) -> Column:
     """Sorted spans with overlapping ones joined."""
     empty = F.expr("CAST(array() AS array<struct<start: bigint, end: bigint, other: bigint>>)")
@@ -141,8 +162,14 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
     suffixes = docs.join(places, "id").mapInArrow(_suffixes, "key long, id long, place long, after binary, before binary")
     ordered = suffixes.repartition("key").sortWithinPartitions("key", "after", "before", "id")
     spans = ordered.mapInArrow(_compare, "id long, start long, end long, other long").groupBy("id", "start", "end").agg(F.min("other").alias("other"))
-    whole = spans.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("start", "end", "other"))).alias("spans"))
-    passages = whole.select("id", F.explode(_joined("spans")).alias("span"))
+    whole = lambda rows: rows.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("start", "end", "other"))).alias("spans")).select("id", _joined("spans").alias("spans"))
+    near = scratch.write(whole(spans))
+    known = places.select("id", F.col("places.place").alias("places")).join(near.select("id", F.col("spans.start").alias("starts"), F.col("spans.end").alias("ends")), "id", "left")
+    windows = scratch.write(docs.join(known, "id").select("id", "text", "places", "starts", "ends").mapInArrow(_windows, "id long, start long, run long, held boolean"))
+    repeated = scratch.write(windows.groupBy("run").agg(F.min("id").alias("least"), F.max("id").alias("most")).filter("least <> most"))
+    other = F.when(F.col("id") == F.col("least"), F.col("most")).otherwise(F.col("least"))
+    missed = windows.filter("not held").join(repeated, "run").select("id", "start", (F.col("start") + PASSAGE_WORDS).alias("end"), other.alias("other"))
+    passages = whole(near.select("id", F.inline("spans")).unionByName(missed)).select("id", F.explode("spans").alias("span"))
     return passages.select(F.col("id").alias(key), "span.start", "span.end", F.col("span.other").alias("other_id"))
 
 

@@ -91,6 +91,13 @@ def test_repeated_passages_equal_brute_force(documents, no_documents):
     assert repeats.repeated_passages(no_documents).count() == 0
 
 
+def test_passages_that_one_document_repeats_often(spark):
+    passage = " ".join(f"shared{i}" for i in range(60))
+    often = " ".join(f"{passage} between{i}" for i in range(30))
+    found = repeats.repeated_passages(spark.createDataFrame([(1, often), (2, f"start {passage} end")], "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.start, r.end, r.other_id) for r in found) == [(1, 61 * i, 61 * i + 60, 2) for i in range(30)] + [(2, 1, 61, 1)]
+
+
 def test_suffix_tree_base_score_and_gain(spark, documents, no_documents, sf001):
     learned = documents.withColumn("learn", F.col("doc_id") % 2 == 0)
     counts = collections.Counter(w for r in learned.filter("learn").collect() for w in [*words(r.text), None])
