@@ -36,7 +36,7 @@ BLOCK, PIECE = 50_000, 64
 
 def search(codes: np.ndarray, ids: np.ndarray, query: np.uint64, query_id: int, k: int, tables: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """Ids and distances of the ``k`` nearest codes of one block, nearest first."""
-    met = np.zeros(len(codes), dtype=bool)
+    met, others = np.zeros(len(codes), dtype=bool), np.count_nonzero(ids != query_id)
     for radius in range(SEGMENT_BITS + 1):
         flips = np.array([sum(1 << b for b in bits) for bits in combinations(range(SEGMENT_BITS), radius)], dtype=np.int64)
         for segment, (order, starts) in enumerate(tables):
@@ -48,7 +48,7 @@ def search(codes: np.ndarray, ids: np.ndarray, query: np.uint64, query_id: int,
         found = np.flatnonzero(met & (ids != query_id))
         distances = np.bitwise_count(codes[found] ^ query).astype(np.int64)
         covered = SEGMENTS * (radius + 1) - 1
-        if np.count_nonzero(distances <= covered) >= k or len(found) >= len(codes) - 1:
+        if np.count_nonzero(distances <= covered) >= k or len(found) == others:
             break
     order = np.lexsort((ids[found], distances))[:k]
     return ids[found][order], distances[order]

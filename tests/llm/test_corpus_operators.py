@@ -187,3 +187,12 @@ def test_vector_and_code_search_are_exact(spark):
             assert coded[ids[i]] == [(ids[j], apart[j]) for j in order]
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert vectors.nearest(empty, empty).count() == 0
+
+
+def test_code_search_in_blocks_without_the_query():
+    query = np.uint64(0)
+    copies = np.full(20, 0x3FFFFFFF0000, dtype=np.uint64)  # agree with the query in two segments only
+    block = np.append(copies, np.uint64(0x0001000100010001))
+    ids = np.arange(1, 22)
+    near, distances = codes.search(block, ids, query, 0, 3, codes.segment_tables(block))
+    assert (near.tolist(), distances.tolist()) == ([21, 1, 2], [4, 30, 30])
