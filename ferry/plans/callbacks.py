@@ -9,9 +9,10 @@ matter because ``arrival`` orders them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ferry.functions.json import last_entry, parse_object
 from ferry.sources.tables import Tables
 
 #: Keys every callback must carry, checked in this order.
@@ -20,30 +21,24 @@ REQUIRED_KEYS = ("dataArmazenanto", "situacao", "id-hcp", "numscpjud", "nomarqui
 EMPTY = "EMPTY"
 
 
-def _value(body: Column, key: str) -> Column:
-    return F.get_json_object(body, f"$['{key}']")
-
-
 def validate(callbacks: DataFrame) -> DataFrame:
     """``arrival``, ``reject`` and, for accepted callbacks, ``filing_id`` and ``archive_id``.
 
-    ``json_object_keys`` reads the first object of a text, so a key present with a null
-    value still counts as present. Whether the text is that object and nothing else
-    shows when it is parsed as the only element of an array.
+    Every body is parsed once. A key present with a null value counts as present; of a
+    repeated key the last value counts.
     """
-    body = F.col("body")
-    parsed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
-    whole = parsed.isNotNull() & F.try_variant_get(parsed, "$[1]", "variant").isNull()
-    keys = F.when(whole, F.json_object_keys(body))
-    reject = F.when(keys.isNull() | (F.size(keys) == 0), F.lit(EMPTY))
+    parsed = callbacks.select("arrival", F.map_entries(parse_object(F.col("body"), "map<string,string>")).alias("_entries"))
+    entries = F.col("_entries")
+    reject = F.when(entries.isNull() | (F.size(entries) == 0), F.lit(EMPTY))
     for key in REQUIRED_KEYS:
-        reject = reject.when(~F.array_contains(keys, F.lit(key)), F.lit(f"MISSING_{key}"))
-    accepted = reject.isNull()
-    return callbacks.select(
+        reject = reject.when(~F.array_contains(entries["key"], F.lit(key)), F.lit(f"MISSING_{key}"))
+    judged = parsed.select("arrival", "_entries", reject.alias("reject"))
+    accepted = F.col("reject").isNull()
+    return judged.select(
         "arrival",
-        reject.alias("reject"),
-        F.when(accepted, _value(body, "id_registro").try_cast("bigint")).alias("filing_id"),
-        F.when(accepted, _value(body, "id-hcp")).alias("archive_id"),
+        "reject",
+        F.when(accepted, last_entry(entries, "id_registro").try_cast("bigint")).alias("filing_id"),
+        F.when(accepted, last_entry(entries, "id-hcp")).alias("archive_id"),
     )
 
 

@@ -6,7 +6,8 @@ micro-batch through ``foreachBatch``. Every write of a batch goes to a folder
 named by the batch id, in overwrite mode, so a batch that is replayed after a
 failure replaces its own output instead of adding to it.
 
-* Callbacks: a batch writes its rejects and its latest acknowledgement per filing;
+* Callbacks: a batch is validated once and written; its rejects and its latest
+  acknowledgement per filing are read from there;
   the filings table is the staged one with the latest of all deltas applied.
 * Filing pages: a batch writes its rejects and a new version of the filings table
   (with the batch upserted) and of the winning copy per filing, built from the
@@ -81,7 +82,7 @@ def stream_callbacks(
     schema = t.callbacks.schema
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        validated = cb.validate(batch)
+        validated = write_table(cb.validate(batch), f"{out}/validated/batch_id={batch_id}")
         validated.filter(F.col("reject").isNotNull()).write.mode("overwrite").parquet(f"{out}/rejected/batch_id={batch_id}")
         cb.latest_per_filing(validated).write.mode("overwrite").parquet(f"{out}/latest/batch_id={batch_id}")
 

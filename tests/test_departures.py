@@ -15,6 +15,17 @@ def test_only_a_single_json_object_is_a_callback(spark):
     assert [r.reject for r in rows] == [None, None] + [EMPTY] * 7
 
 
+def test_callbacks_may_repeat_keys(spark):
+    rest = ", ".join(f'"{key}": null' for key in REQUIRED_KEYS if key not in ("id-hcp", "id_registro"))
+    bodies = [
+        '{"id-hcp": "A1", "id-hcp": "A2", "id_registro": "7", %s}' % rest,
+        '{"id-hcp": 5, "id_registro": 8, "nested": {"a": 1, "a": 2}, %s}' % rest,
+        '{"id-hcp": null, "id_registro": 9.5, %s}]' % rest,
+    ]
+    rows = validate(spark.createDataFrame(list(enumerate(bodies)), "arrival long, body string")).orderBy("arrival").collect()
+    assert [tuple(r)[1:] for r in rows] == [(None, 7, "A2"), (None, 8, "5"), (EMPTY, None, None)]
+
+
 def test_times_shift_across_a_daylight_saving_gap(spark):
     zone = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
