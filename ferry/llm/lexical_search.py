@@ -14,9 +14,9 @@ Searching for the largest inner products follows LEMP's norm buckets:
 3. The longest bucket of every task is searched first. It gives each item a score that its
    last result must reach.
 4. In all buckets, an item skips those whose greatest length times its own cannot reach that
-   score (Cauchy-Schwarz). Inside a bucket its :data:`FOCUS` heaviest terms are added up, and
-   the lengths of what is left bound the rest. Vectors that may still reach the score are
-   scored in whole, in integers.
+   score (Cauchy-Schwarz). Inside a bucket its heaviest terms are added up first; the lengths
+   of what is left, and the greatest impact of each lighter term in the bucket, bound the
+   rest. Vectors that may still reach the score are scored in whole, in integers.
 
 Each task keeps the best results of every item, and a window over those gives the ranks.
 Items are searched in blocks of :data:`BLOCK_BYTES` bytes of text; only one block's terms and
@@ -45,8 +45,11 @@ from ferry.llm.scratch import Scratch
 from ferry.llm.words import utf8
 from ferry.sources.tables import read_table
 
-#: Impact vectors per bucket, and terms of an item that are added up before any vector is scored in whole.
-BUCKET, FOCUS = 4096, 8
+#: Impact vectors per bucket.
+BUCKET = 4096
+
+#: Share of the score to reach that an item's lighter terms may be worth before its heavier ones have to be added up.
+FOCUS = 0.5
 
 #: Bytes of item texts searched in one go.
 BLOCK_BYTES = 16_000_000
@@ -156,36 +159,43 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class _Bucket:
     """Impact vectors by document and by term."""
 
-    def __init__(self, row: dict):
+    def __init__(self, row: dict, n_terms: int):
         self.ids, self.norms = np.frombuffer(row["ids"], "<i8"), np.frombuffer(row["norms"], "<f8")
         self.sizes = np.frombuffer(row["sizes"], "<i8")
         self.terms, self.impacts = np.frombuffer(row["terms"], "<u4"), np.frombuffer(row["impacts"], "<i4").astype(np.int64)
         self.ends = np.cumsum(self.sizes)
-        self.order = np.argsort(self.terms, kind="stable")
-        self.by_term = self.terms[self.order]
-        self.holder = np.repeat(np.arange(len(self.ids)), self.sizes)[self.order]
+        order = np.argsort(self.terms, kind="stable")
+        self.holders = np.repeat(np.arange(len(self.ids)), self.sizes)[order]
+        self.by_term = self.impacts[order]
+        self.starts = np.searchsorted(self.terms[order], np.arange(n_terms + 1))
+        self.most = np.zeros(n_terms, dtype=np.int64)  # greatest impact of every term
+        held = np.flatnonzero(np.diff(self.starts))
+        self.most[held] = np.maximum.reduceat(self.by_term, self.starts[held])
 
     def search(self, terms: np.ndarray, weights: np.ndarray, dense: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the vectors that reach ``least`` (and more than 0). ``terms`` and
         ``weights`` are the item's, heaviest first; ``dense`` holds its weights by term."""
-        rest = np.sqrt(np.append(np.cumsum((weights.astype(float) ** 2)[::-1])[::-1], 0.0))
-        if self.norms.max() * rest[0] < least:
+        lengths = np.sqrt(np.append(np.cumsum((weights.astype(float) ** 2)[::-1])[::-1], 0.0))
+        if self.norms[0] * lengths[0] < least:
+            return self.ids[:0], self.ids[:0]
+        # what the terms from each place on can add at most
+        rest = np.append(np.cumsum((weights * self.most[terms])[::-1])[::-1], 0)
+        if rest[0] < max(least, 1):
             return self.ids[:0], self.ids[:0]
-        seen, left = np.zeros(len(self.ids)), self.norms**2
-        focus = terms[:FOCUS]
-        low, high = np.searchsorted(self.by_term, focus), np.searchsorted(self.by_term, focus, side="right")
-        for a, b, weight in zip(low.tolist(), high.tolist(), weights[:FOCUS].tolist(), strict=True):
-            impacts = self.impacts[self.order[a:b]].astype(float)
-            seen[self.holder[a:b]] += weight * impacts
-            left[self.holder[a:b]] -= impacts**2
-        bound = seen + np.sqrt(np.maximum(left, 0)) * rest[len(focus)]
-        kept = np.flatnonzero(bound * (1 + 1e-9) + 1 >= least)
-        # all entries of the vectors that are left, one after the other
-        sizes = self.sizes[kept]
-        ends = np.cumsum(sizes)
-        entries = np.arange(sizes.sum()) + np.repeat(self.ends[kept] - ends, sizes)
-        sums = np.concatenate([[0], np.cumsum(dense[self.terms[entries]] * self.impacts[entries])])
-        scores = sums[ends] - sums[ends - sizes]
+        focus = int(np.argmax(rest <= least * FOCUS))
+        seen = np.zeros(len(self.ids), dtype=np.int64)
+        for a, b, weight in zip(self.starts[terms[:focus]].tolist(), self.starts[terms[:focus] + 1].tolist(), weights[:focus].tolist(), strict=True):
+            seen[self.holders[a:b]] += weight * self.by_term[a:b]
+        bound = seen + np.minimum(rest[focus], self.norms * lengths[focus])
+        kept = np.flatnonzero(bound >= max(least, 1))
+        scores = seen[kept]
+        if rest[focus]:
+            # all entries of the vectors that are left, one after the other
+            sizes = self.sizes[kept]
+            ends = np.cumsum(sizes)
+            entries = np.arange(sizes.sum()) + np.repeat(self.ends[kept] - ends, sizes)
+            sums = np.concatenate([[0], np.cumsum(dense[self.terms[entries]] * self.impacts[entries])])
+            scores = sums[ends] - sums[ends - sizes]
         good = scores >= max(least, 1)
         return self.ids[kept[good]], scores[good]
 
@@ -198,7 +208,7 @@ def _search(items: list[tuple[np.ndarray, np.ndarray]], n_terms: int, least: np.
         reach, dense = least.tolist(), np.zeros(n_terms, dtype=np.int64)
         for batch in batches:
             for row in batch.to_pylist():
-                bucket = _Bucket(row)
+                bucket = _Bucket(row, n_terms)
                 for i, (terms, weights) in enumerate(items):
                     dense[terms] = weights
                     ids, scores = bucket.search(terms, weights, dense, reach[i])
