@@ -37,7 +37,7 @@ def principal_links(users: DataFrame, memberships: DataFrame, groups: DataFrame,
     contact. Memberships naming unknown users or groups are dropped."""
     member = memberships.select("user_id", "group_id").distinct().join(groups.select("group_id", F.col("name").alias("group_name")), "group_id")
     joined = users.select("user_id", "user_name", "display_name").join(member, "user_id", "left").join(first_contacts(contacts), "user_id", "left")
-    return joined.select("user_id", "user_name", "display_name", "group_id", "group_name", "first_contact")
+    return joined.select("user_id", "user_name", "display_name", "group_id", "group_name", F.coalesce("first_contact", F.lit("")).alias("first_contact"))
 
 
 def never_logged_in(users: DataFrame) -> DataFrame:

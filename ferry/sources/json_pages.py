@@ -1,15 +1,9 @@
-"""JSON endpoint results: offset pages of records, and content records with typed
-field contents.
+"""JSON endpoint results: offset pages of records.
 
 An endpoint answers ``{"value": [record, ...]}`` per page, a page being asked for
 by its offset (``skip``). Pages are parsed with a declared record schema (never
 inferred), so every page yields the same columns; a page that is not a JSON
 object holding the record array is rejected, not read as empty.
-
-A content record is ``{"Id", "LevelId", "SequentialId", "FieldContents": {field
-id: {"Type", "Value", "FieldId"}}}``. The ``Value`` shape depends on the type:
-value lists carry ``{"ValuesListIds": [...]}``, user-and-group fields
-``{"UserList": [{"Id"}], "GroupList": [{"Id"}]}``, other fields a plain value.
 """
 
 from __future__ import annotations
@@ -47,55 +41,3 @@ def read_json_pages(pages: DataFrame, record_schema: T.StructType, array_field:
 
 def rejected_json_pages(pages: DataFrame, record_schema: T.StructType, array_field: str = "value") -> DataFrame:
     return parse_json_pages(pages, record_schema, array_field).filter(F.col("reason").isNotNull()).select("page_id", "skip", "reason")
-
-
-CONTENT_SCHEMA = T.StructType(
-    [
-        T.StructField("Id", T.LongType()),
-        T.StructField("LevelId", T.LongType()),
-        T.StructField("SequentialId", T.LongType()),
-        T.StructField(
-            "FieldContents",
-            T.MapType(
-                T.StringType(),
-                T.StructType([T.StructField("Type", T.IntegerType()), T.StructField("Value", T.StringType()), T.StructField("FieldId", T.LongType())]),
-            ),
-        ),
-    ]
-)
-
-_VALUE_LIST = "struct<ValuesListIds: array<bigint>, OtherText: string>"
-_USERS_GROUPS = "struct<UserList: array<struct<Id: bigint>>, GroupList: array<struct<Id: bigint>>>"
-
-
-def decode_field_contents(records: DataFrame, body: str = "body") -> DataFrame:
-    """One row per field of every content record.
-
-    Columns: ``record_id``, ``sequential_id``, ``level_id``, ``field_id``, ``type``,
-    ``value_ids`` (value lists; null when nothing is selected), ``user_ids`` and ``group_ids`` (user-and-group
-    fields) and ``value`` (the raw value of any other field, as text; JSON text
-    for structured values). Bodies that are not content records give no rows.
-    """
-    doc = F.from_json(F.col(body), CONTENT_SCHEMA)
-    parsed = records.select(F.inline(F.array(F.struct(doc.alias("c")))))
-    fields = parsed.filter(F.col("c.Id").isNotNull()).select(
-        F.col("c.Id").alias("record_id"),
-        F.col("c.SequentialId").alias("sequential_id"),
-        F.col("c.LevelId").alias("level_id"),
-        F.explode(F.coalesce(F.col("c.FieldContents"), F.create_map().cast("map<string,struct<Type:int,Value:string,FieldId:bigint>>"))).alias("_key", "fc"),
-    )
-    t = F.col("fc.Type")
-    value = F.col("fc.Value")
-    value_list = F.from_json(value, _VALUE_LIST)
-    users_groups = F.from_json(value, _USERS_GROUPS)
-    return fields.select(
-        "record_id",
-        "sequential_id",
-        "level_id",
-        F.coalesce(F.col("fc.FieldId"), F.col("_key").try_cast("bigint")).alias("field_id"),
-        t.alias("type"),
-        F.when((t == 4) & (F.size(value_list["ValuesListIds"]) > 0), value_list["ValuesListIds"]).alias("value_ids"),
-        F.when(t == 8, F.transform(F.coalesce(users_groups["UserList"], F.array()), lambda u: u["Id"])).alias("user_ids"),
-        F.when(t == 8, F.transform(F.coalesce(users_groups["GroupList"], F.array()), lambda g: g["Id"])).alias("group_ids"),
-        F.when(~t.isin(4, 8), value).alias("value"),
-    )

@@ -27,15 +27,16 @@ VALUE_LIST, PRINCIPALS, REFERENCE, SUBFORM = 4, 8, 9, 24
 #: Reason of a reply that is not one JSON object with an id.
 NOT_A_RECORD = "NOT_A_RECORD"
 
-_CONTENT_SCHEMA = "struct<Id: bigint, LevelId: bigint, SequentialId: bigint, FieldContents: map<string, struct<Type: int, Value: string>>>"
+_CONTENT_SCHEMA = "struct<Id: bigint, LevelId: bigint, SequentialId: bigint, FieldContents: map<string, struct<Type: int, Value: {}>>>"
 _VALUE_LIST = "struct<ValuesListIds: array<bigint>>"
 _PRINCIPALS = "struct<UserList: array<struct<Id: bigint>>, GroupList: array<struct<Id: bigint>>>"
 
 
-def parsed_records(replies: DataFrame) -> DataFrame:
+def parsed_records(replies: DataFrame, value: str = "string") -> DataFrame:
     """Every content reply: ``fetch_id``, ``record_id``, ``sequential_id``, ``level_id``,
-    ``contents`` (field id as text to its type and value) and ``reason``, null if accepted."""
-    doc = parse_object(F.col("body"), _CONTENT_SCHEMA)
+    ``contents`` (field id as text to its type and value) and ``reason``, null if accepted.
+    Values are text, or of the type ``value``: ``variant`` tells a number from its text."""
+    doc = parse_object(F.col("body"), _CONTENT_SCHEMA.format(value))
     bodies = spread(replies.filter(F.col("endpoint") == CONTENT).select("fetch_id", "body"))
     parsed = bodies.select("fetch_id", F.inline(F.array(F.struct(doc.alias("doc")))))
     return parsed.select(
@@ -48,13 +49,13 @@ def parsed_records(replies: DataFrame) -> DataFrame:
     )
 
 
-def latest_records(replies: DataFrame, out: str) -> DataFrame:
+def latest_records(replies: DataFrame, out: str, value: str = "string") -> DataFrame:
     """The latest reply of every record, by ``fetch_id``; rejected replies go to a side table.
 
     Few records are fetched twice, so the replies that a later one supersedes are found on
     the ids alone and taken out; contents are never shuffled.
     """
-    parsed = write_table(parsed_records(replies), f"{out}/parsed_replies")
+    parsed = write_table(parsed_records(replies, value), f"{out}/parsed_replies")
     write_table(parsed.filter(F.col("reason").isNotNull()).select("fetch_id", "reason"), f"{out}/rejected_replies")
     accepted = parsed.filter(F.col("reason").isNull())
     last = accepted.groupBy("record_id").agg(F.max("fetch_id").alias("last"), F.count(F.lit(1)).alias("n")).filter("n > 1")

@@ -1,89 +1,133 @@
+"""Write-back bodies and previews against plain Python over whole tables, odd ones included."""
+
 import json
-from datetime import datetime
+
+import pytest
 
 from ferry.plans import catalog
-from ferry.sources import json_pages
-from pyspark.sql import types as T
-from tests import xml_oracle
-
-
-def test_field_catalog_matches_definitions(spark, sf001):
-    got = {(r.application, r.guid): r for r in catalog.field_catalog(spark, sf001).collect()}
-    pages = xml_oracle.load_pages(sf001)
-    seen = {}
-    for (page_id, report, run_id, page_no), _, rec, names in xml_oracle.top_records(pages):
-        for node in xml_oracle.preorder(rec):
-            for f in node.findall("./Field"):
-                if f.get("guid") in names:
-                    seen.setdefault((report, f.get("guid")), set()).add((int(f.get("type")), int(node.get("levelId"))))
-    assert set(got) == set(seen)
-    for k, r in got.items():
-        assert r.type in {t for t, _ in seen[k]}
-        assert list(r.level_ids) == sorted({lv for _, lv in seen[k]})
-
-
-def test_validate_field_names_lists_unknown_columns(spark, sf001):
-    rows = {r.record_id: list(r.unknown_fields) for r in catalog.validate_field_names(spark, sf001).collect()}
-    known = {r.name for r in catalog.field_catalog(spark, sf001).filter("application = 'filings'").collect()}
-    assert rows and all(set(v).isdisjoint(known) and v == sorted(v) for v in rows.values())
-    assert all("created_at" in v for v in rows.values())
-
-
-def test_payloads_are_json_with_ids_only_on_update(spark, sf001):
-    fields = {r.name: r for r in catalog.field_catalog(spark, sf001).filter("application = 'filings'").collect()}
-    on_platform = {r[0] for r in xml_oracle.filing_records(xml_oracle.load_pages(sf001))}
-    rows = catalog.encode_payloads(spark, sf001).collect()
-    assert rows
-    for r in rows:
-        body = json.loads(r.payload)["Content"]
-        assert ("Id" in body) == (r.filing_id in on_platform)
-        assert body["LevelId"] == 11
-        for fid, content in body["FieldContents"].items():
-            assert int(fid) == content["FieldId"]
-            if content["Type"] == 4:
-                assert isinstance(content["Value"]["ValuesListIds"], list)
-    ftype = fields["filing_type"]
-    assert ftype.type == 4 and {v.name for v in ftype.values_list}
-    subs = catalog.encode_subform_payloads(spark, sf001, subform_field_id=77).collect()
-    for r in subs[:200]:
-        body = json.loads(r.payload)
-        assert body["SubformFieldId"] == 77 and body["Content"]["LevelId"] == 12
-        assert all(isinstance(c["Value"], str) for c in body["Content"]["FieldContents"].values())
-
-
-def test_json_page_reader(spark):
-    # made-up endpoint pages: two good pages, one cut off, one of another shape
-    pages = spark.createDataFrame(
-        [
-            (1, 0, '{"value": [{"Id": 1, "name": "a"}, {"Id": 2, "name": null}]}'),
-            (2, 1000, '{"value": [{"Id": 3, "name": "c", "extra": true}]}'),
-            (3, 2000, '{"value": [{"Id": 4'),
-            (4, 3000, '[{"Id": 5}]'),
-            (5, 4000, None),
-        ],
-        "page_id bigint, skip bigint, body string",
-    )
-    schema = T.StructType([T.StructField("Id", T.LongType()), T.StructField("name", T.StringType())])
-    got = sorted(tuple(r) for r in json_pages.read_json_pages(pages, schema).collect())
-    assert got == [(1, 1, 1, "a"), (1, 2, 2, None), (2, 1001, 3, "c")]
-    assert sorted(r.page_id for r in json_pages.rejected_json_pages(pages, schema).collect()) == [3, 4, 5]
-
-
-def test_field_contents_decoder(spark):
-    # made-up content records covering each value shape
-    body = {
-        "Id": 9, "LevelId": 67, "SequentialId": 2,
-        "FieldContents": {
-            "10": {"Type": 4, "Value": {"ValuesListIds": [71, 72], "OtherText": None}, "FieldId": 10},
-            "11": {"Type": 8, "Value": {"UserList": [{"Id": 5, "HasRead": True}], "GroupList": [{"Id": 6}]}, "FieldId": 11},
-            "12": {"Type": 1, "Value": "texto", "FieldId": 12},
-            "13": {"Type": 9, "Value": [{"ContentId": 212724, "LevelId": 34}], "FieldId": 13},
-            "14": {"Type": 4, "Value": None, "FieldId": 14},
-        },
-    }
-    df = spark.createDataFrame([(json.dumps(body),), ("not json",)], "body string")
-    got = {r.field_id: r for r in json_pages.decode_field_contents(df).collect()}
-    assert list(got[10].value_ids) == [71, 72] and got[14].value_ids is None
-    assert (list(got[11].user_ids), list(got[11].group_ids)) == ([5], [6])
-    assert got[12].value == "texto" and json.loads(got[13].value) == [{"ContentId": 212724, "LevelId": 34}]
-    assert {r.record_id for r in got.values()} == {9} and got[12].sequential_id == 2
+from tests.conftest import data_dir
+from tests.test_records import contents, rows_of
+
+TABLES = pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+
+
+def fields_by_name(spark, root):
+    applications = {}
+    for f in sorted((f for f in rows_of(spark, root, "field_defs") if f.is_active), key=lambda f: f.field_id):
+        applications.setdefault(f.application_id, {})[f.name] = f
+    return applications
+
+
+def coerce(field, value):
+    """Ids of a value list or reference; unknown labels are returned apart."""
+    ids, unknown = [], []
+    for x in value if isinstance(value, list) else [] if value is None else [value]:
+        known = next((v.value_id for v in field.list_values or [] if v.name == x), None) if field.type == 4 else None
+        if x is None or str(x).isdigit():
+            ids.append(None if x is None else int(x))
+        elif known is None:
+            unknown.append(x)
+        else:
+            ids.append(known)
+    return ids, unknown
+
+
+def bodies(spark, root, subforms):
+    """Expected body or reject of every change, by change id (repeated rows agree)."""
+    applications, found = fields_by_name(spark, root), {}
+    for c in rows_of(spark, root, "platform_changes"):
+        if c.application_id is None or (c.subform is not None) != subforms:
+            continue
+        try:
+            body = json.loads(c.body or "")
+        except ValueError:
+            found[c.change_id] = (None, catalog.NOT_AN_OBJECT)
+            continue
+        fields, outer = applications.get(c.application_id), None
+        if subforms:
+            outer = fields.get(c.subform)
+            fields = applications.get(outer.subform_id) if outer else None
+        unknown, sent = [], {}
+        for name, value in body.items() if fields else []:
+            f = fields.get(name)
+            if f is None:
+                unknown = None
+                break
+            if not subforms and f.type in (4, 9):
+                ids, bad = coerce(f, value)
+                unknown += bad
+                value = {"ValuesListIds": ids} if f.type == 4 else [{"ContentID": i} for i in ids]
+            sent[str(f.field_id)] = {"Type": f.type, "Value": value, "FieldId": f.field_id}
+        reject = (
+            catalog.NO_FIELDS if not body
+            else catalog.NO_SUBFORM if fields is None
+            else catalog.UNKNOWN_FIELDS if unknown is None
+            else catalog.UNKNOWN_VALUES if unknown
+            else None
+        )
+        if reject is None:
+            content = {"LevelId": next(iter(fields.values())).level_id, "FieldContents": sent} | ({} if c.record_id is None else {"Id": c.record_id})
+            sent = {"Content": content} | ({"SubformFieldId": outer.field_id} if subforms else {})
+        found[c.change_id] = (None if reject else sent, reject)
+    return found
+
+
+@TABLES
+@pytest.mark.parametrize("subforms", [False, True])
+def test_payloads(spark, scale, subforms):
+    root = data_dir(scale)
+    job = catalog.encode_subform_payloads if subforms else catalog.encode_payloads
+    found = {r.change_id: (json.loads(r.payload) if r.payload else None, r.reject) for r in job(spark, root).collect()}
+    wanted = bodies(spark, root, subforms)
+    assert found == wanted
+    assert {None, catalog.NOT_AN_OBJECT, catalog.NO_FIELDS} <= {reject for _, reject in found.values()}
+
+
+def test_unknown_fields_are_listed(spark, sf001):
+    applications, wanted = fields_by_name(spark, sf001), {}
+    rejected = {i for s in (False, True) for i, (_, reject) in bodies(spark, sf001, s).items() if reject == catalog.UNKNOWN_FIELDS}
+    for c in rows_of(spark, sf001, "platform_changes"):
+        if c.change_id in rejected:
+            fields = applications[c.application_id]
+            fields = applications[fields[c.subform].subform_id] if c.subform else fields
+            wanted[c.change_id] = sorted(set(json.loads(c.body)) - set(fields))
+    assert {r.change_id: r.unknown_fields for r in catalog.validate_field_names(spark, sf001).collect()} == wanted and wanted
+
+
+def test_catalog_lists_active_fields(spark, sf001):
+    fields = {f.field_id: f for f in rows_of(spark, sf001, "field_defs") if f.is_active}
+    found = {r.field_id: r for r in catalog.field_catalog(spark, sf001).collect()}
+    assert set(found) == set(fields)
+    for i, r in found.items():
+        inner = [(f.field_id, f.name, f.type) for f in sorted(fields.values(), key=lambda f: f.field_id) if f.application_id == fields[i].subform_id]
+        assert (r.formula, r.subform_id, [tuple(x) for x in r.subform_fields or []]) == (fields[i].formula, fields[i].subform_id, inner)
+
+
+def comparable(kind, value, ids):
+    if kind in (4, 9):
+        return sorted({i for i in ids or [] if i is not None})
+    if kind == 2 and value is not None:
+        return float(value)
+    return value
+
+
+@TABLES
+def test_previews(spark, scale):
+    root = data_dir(scale)
+    fields = {f.field_id: f for a in fields_by_name(spark, root).values() for f in a.values()}
+    last, (held, _) = {}, contents(spark, root)
+    for change, (body, _) in sorted(bodies(spark, root, False).items()):
+        content = body["Content"] if body else {}
+        for key, sent in content["FieldContents"].items() if "Id" in content else []:
+            last[content["Id"], int(key)] = (change, sent["Value"])
+    wanted = {}
+    for (record, field), (change, value) in last.items():
+        kind, old = fields[field].type, held.get(record, {}).get(str(field), {}).get("Value")
+        new_ids = value["ValuesListIds"] if kind == 4 else [x["ContentID"] for x in value] if kind == 9 else None
+        old_ids = (old or {}).get("ValuesListIds") if kind == 4 else [x["ContentId"] for x in old or []] if kind == 9 else None
+        one, two = comparable(kind, old, old_ids), comparable(kind, value, new_ids)
+        if one != two:
+            wanted[record, field] = (fields[field].name, change, one, two)
+    read = lambda text: None if text is None else json.loads(text)
+    found = {(r.record_id, r.field_id): (r.field, r.change_id, read(r.old_value), read(r.new_value)) for r in catalog.preview_updates(spark, root).collect()}
+    assert found == wanted and found

@@ -3,6 +3,7 @@ from datetime import datetime
 from ferry.operators import principals, workflow
 from ferry.operators.history import distinct_history
 from ferry.operators.hierarchy import resolve_paths
+from ferry.plans import accounts
 
 USERS = "user_id bigint, user_name string, display_name string, last_name string, account_status int, last_login timestamp"
 
@@ -32,7 +33,7 @@ def test_principal_links(spark):
     memberships = spark.createDataFrame([(1, 10), (1, 10), (1, 11), (2, 11), (9, 10), (3, 99)], "user_id bigint, group_id bigint")
     contacts = spark.createDataFrame([(1, 2, "b@x"), (1, 1, "a@x"), (2, 5, "r@x")], "user_id bigint, position int, contact string")
     got = sorted((r.user_id, r.group_name, r.first_contact) for r in principals.principal_links(users, memberships, groups, contacts).collect())
-    assert got == [(1, "Admins", "a@x"), (1, "Legal", "a@x"), (2, "Legal", "r@x"), (3, None, None), (4, None, None), (5, None, None)]
+    assert got == [(1, "Admins", "a@x"), (1, "Legal", "a@x"), (2, "Legal", "r@x"), (3, None, ""), (4, None, ""), (5, None, "")]
 
 
 def test_apply_changes_is_idempotent(spark):
@@ -79,3 +80,30 @@ def test_resolve_paths(spark):
     assert got[3] == ("a:b:c", 3) and got[5] == ("a:b:c:e", 4) and got[4] == (" d ", 1) and got[1] == ("a", 1)
     # 6 and 7 are each other's parents, so neither has a root
     assert got[6] == got[7] == (None, None)
+
+
+def test_accounts_of_a_table(spark, sf001, tmp_path):
+    rows = spark.read.parquet(f"{sf001}/accounts.parquet").collect()
+    users, groups = {r.account_id: r for r in rows if r.kind == "user"}, {r.account_id: r.name for r in rows if r.kind == "group"}
+    contact = {i: (u.emails or [None])[0] or "" for i, u in users.items()}
+    member = {i: set(u.group_ids or []) & set(groups) for i, u in users.items()}
+    wanted = {(i, g, groups.get(g), contact[i]) for i in users for g in member[i] or {None}}
+    assert {(r.user_id, r.group_id, r.group_name, r.first_contact) for r in accounts.join_principals(spark, sf001).collect()} == wanted
+    idle = [r.user_id for r in accounts.users_never_logged_in(spark, sf001).collect()]
+    assert sorted(idle) == sorted(i for i, u in users.items() if u.status == 1 and u.last_login_at is None)
+
+    status, roles = {i: u.status for i, u in users.items()}, {i: set(u.role_ids or []) for i, u in users.items()}
+    member, rejected = {i: set(u.group_ids or []) for i, u in users.items()}, set()
+    for c in sorted((c for c in spark.read.parquet(f"{sf001}/platform_changes.parquet").collect() if c.application_id is None), key=lambda c: c.change_id):
+        named = [g for g, name in groups.items() if name == c.group_name]
+        if c.user_id not in users or (c.action == "add_group" and not named):
+            rejected.add(c.change_id)
+        elif c.action == "add_group":
+            member[c.user_id].add(min(named))
+        elif c.action == "add_role":
+            roles[c.user_id].add(c.role_id)
+        else:
+            status[c.user_id] = 1 if c.action == "activate" else 2
+    found = accounts.apply_principal_changes(spark, sf001, out=str(tmp_path)).collect()
+    assert {r.user_id: (r.account_status, r.group_ids, r.role_ids) for r in found} == {i: (status[i], sorted(member[i]), sorted(roles[i])) for i in users}
+    assert {r.change_id for r in spark.read.parquet(str(tmp_path / "rejected_changes")).collect()} == rejected and rejected
