@@ -10,8 +10,16 @@ from pyspark.sql import types as T
 # its own: whatever else the text holds then shows beside the root.
 _OUTER = "whole-document"
 
-# What may only stand at the very start of a document: byte order mark, declaration, doctype.
-_PROLOG = r"^\x{FEFF}?\s*(<\?xml[^>]*\?>)?\s*(<!DOCTYPE[^>\[]*>)?"
+_QUOTED = r""""[^"]*+"|'[^']*+'"""
+_ASIDE = r"(?:\s|<!--.*?-->|<\?(?!xml\s).*?\?>)"
+
+# What may only stand before the root element: byte order mark, declaration (at the very
+# start), then white space, comments and instructions around a doctype, which may hold
+# declarations of its own.
+_PROLOG = (
+    rf"(?s)^\x{{FEFF}}?(?:<\?xml\s[^>]*\?>)?{_ASIDE}*+"
+    rf"(?:<!DOCTYPE(?:{_QUOTED}|[^>\['\"])*+(?:\[(?:<!--.*?-->|{_QUOTED}|[^\]'\"])*+\]\s*)?>)?"
+)
 
 _OPTIONS = {
     "mode": "PERMISSIVE",

@@ -1,11 +1,16 @@
 """Table changes: upserts keyed by one column, appends and queueing.
 
 Parquet has no ``MERGE``, so an upsert returns the whole new table as a DataFrame
-to be written to a new path. It is one outer join on the key: the target's rows
-keep their columns except those the source supplies, and keys only the source
-has become new rows. The source must hold each key once; the target may hold a
-key several times, and then every row of it is updated. Replaying the same source
-gives the same table, which is what makes a restarted load safe.
+to be written to a new path: the target's rows keep their columns except those the
+source supplies, and keys only the source has become new rows. The source must hold
+each key once; the target may hold a key several times, and then every row of it is
+updated. Replaying the same source gives the same table, which is what makes a
+restarted load safe.
+
+A load changes few of a table's rows. So the target is the outer side of a left join,
+which Spark carries out without moving it while the source is small enough to be
+broadcast, and new keys are found against the target's keys that the source names, not
+against all of them. The source is read several times: pass a written table.
 """
 
 from __future__ import annotations
@@ -33,29 +38,32 @@ def upsert(
     on_update = dict(on_update or {})
     on_insert = dict(on_insert or {})
     src = source.select(F.col(key).alias("_src_key"), *[F.col(c).alias(f"_src_{c}") for c in supplied], F.lit(True).alias("_src_hit"))
-    joined = target.withColumn("_tgt_hit", F.lit(True)).join(src, F.col(key) == F.col("_src_key"), "full_outer")
-    is_new = F.col("_tgt_hit").isNull()
-    matched = F.col("_tgt_hit") & F.col("_src_hit")
-    out = []
+    joined = target.join(src, F.col(key) == F.col("_src_key"), "left")
+    new = source.join(named_keys(target, source, key), key, "left_anti")
+    hit = F.col("_src_hit").isNotNull()
+    updated, inserted = [], []
     for c in target.columns:
         dtype = target.schema[c].dataType
         if c == key:
-            value = F.coalesce(F.col(key), F.col("_src_key"))
+            old, fresh = F.col(key), F.col(key)
         elif c in supplied:
-            value = F.when(F.col("_src_hit").isNotNull(), F.col(f"_src_{c}")).otherwise(F.col(c))
+            old, fresh = F.when(hit, F.col(f"_src_{c}")).otherwise(F.col(c)), F.col(c)
         else:
-            value = F.col(c)
-            if c in on_update:
-                value = F.when(matched, on_update[c]).otherwise(value)
-            if c in on_insert:
-                value = F.when(is_new, on_insert[c]).otherwise(value)
-        out.append(value.cast(dtype).alias(c))
-    return joined.select(*out)
+            old = F.when(hit, on_update[c]).otherwise(F.col(c)) if c in on_update else F.col(c)
+            fresh = on_insert.get(c, F.lit(None))
+        updated.append(old.cast(dtype).alias(c))
+        inserted.append(fresh.cast(dtype).alias(c))
+    return joined.select(*updated).unionByName(new.select(*inserted))
+
+
+def named_keys(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
+    """Distinct keys of ``target`` that ``source`` names."""
+    return target.select(key).join(source.select(key), key, "left_semi").distinct()
 
 
 def change_kind(keys: DataFrame, target: DataFrame, key: str) -> DataFrame:
     """Each source key with ``change`` = ``'update'`` when the target holds it, else ``'insert'``."""
-    present = target.select(key).distinct().withColumn("_present", F.lit(True))
+    present = named_keys(target, keys, key).withColumn("_present", F.lit(True))
     joined = keys.select(key).join(present, key, "left")
     return joined.select(key, F.when(F.col("_present"), F.lit("update")).otherwise(F.lit("insert")).alias("change"))
 
@@ -66,7 +74,7 @@ def add_missing(target: DataFrame, candidates: DataFrame, key: str, defaults: Ma
     New rows take their columns from ``candidates`` where it has them, then from
     ``defaults``; the rest are null.
     """
-    new = candidates.join(target.select(key), key, "left_anti")
+    new = candidates.join(named_keys(target, candidates, key), key, "left_anti")
     cols = []
     for c in target.columns:
         dtype = target.schema[c].dataType

@@ -8,6 +8,10 @@ shuffle, gives each hot key as many salts as it needs for pieces of about
 hash of its own columns, and repeats the other side's rows of that key once per
 salt. Cold keys keep the single salt 0, so their join is the ordinary one.
 
+A job with several such joins finds its hot keys once, in one pass over the key columns of
+all its large tables (:func:`shared_hot_keys`), and hands them to every join. Without any,
+the joins are ordinary ones.
+
 The salt is a hash, not a random number, so a task that is run again after an
 executor is lost sends its rows to the same place. The hot-key list is broadcast:
 it holds at most ``rows / piece_rows`` keys, a bound that follows from the large
@@ -17,10 +21,14 @@ side's size and the piece size, not from the data's shape.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ferry.session import checkpoint_root
+
 #: Rows of one key above which the key is split, and the size of each piece.
 PIECE_ROWS = 1_000_000
 
@@ -35,6 +43,21 @@ def hot_keys(df: DataFrame, key: str, piece_rows: int = PIECE_ROWS) -> DataFrame
     return hot.select(key, F.ceil(F.col("_rows") / F.lit(piece_rows)).cast("int").alias("_salts"))
 
 
+class HotKeys(NamedTuple):
+    """Hot keys found beforehand; ``table`` is null when there are none."""
+
+    table: DataFrame | None
+
+
+def shared_hot_keys(frames: Sequence[DataFrame], key: str, piece_rows: int = PIECE_ROWS) -> HotKeys:
+    """The keys that are hot in any of ``frames``, split as the frame with most rows of them
+    needs. Runs at once and keeps the result as a checkpoint."""
+    checkpoint_root(frames[0].sparkSession)
+    found = reduce(DataFrame.union, [hot_keys(frame, key, piece_rows) for frame in frames])
+    table = found.groupBy(key).agg(F.max("_salts").alias("_salts")).checkpoint()
+    return HotKeys(None if table.isEmpty() else table)
+
+
 def spread_join(
     big: DataFrame,
     other: DataFrame,
@@ -42,9 +65,12 @@ def spread_join(
     how: str = "inner",
     spread: Sequence[str] | None = None,
     piece_rows: int = PIECE_ROWS,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """``big.join(other, key, how)`` with the hot keys of ``big`` split over salts.
 
+    ``hot`` holds hot keys that the job found before; otherwise they are found in ``big``.
+
     ``how`` is one whose result is decided row by row of ``big`` (inner, left outer,
     left semi, left anti), so each of its rows may meet the other side in any one
     piece. ``spread`` names the columns of ``big`` hashed to pick a row's piece
@@ -53,7 +79,9 @@ def spread_join(
     """
     if how.lower() not in _SALTABLE:
         raise ValueError(f"a join of type {how!r} cannot be split by salts of one side")
-    hot = F.broadcast(hot_keys(big, key, piece_rows))
+    if hot is not None and hot.table is None:
+        return big.join(other, key, how)
+    hot = F.broadcast(hot.table if hot else hot_keys(big, key, piece_rows))
     salts = F.coalesce(F.col("_salts"), F.lit(1))
     hashed = F.xxhash64(*[F.col(c) for c in (spread or big.columns)])
     left = big.join(hot, key, "left").select(*big.columns, F.pmod(hashed, salts).cast("int").alias("_salt"))

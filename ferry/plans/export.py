@@ -23,7 +23,7 @@ from ferry.functions.codes import leading_code, second_label
 from ferry.functions.names import package_name, sql_package_name
 from ferry.operators.lookups import subtype_by_type
 from ferry.operators.ranking import greatest_row
-from ferry.operators.skew import PIECE_ROWS, spread_join
+from ferry.operators.skew import PIECE_ROWS, shared_hot_keys, spread_join
 from ferry.session import checkpoint_root
 from ferry.sources.tables import Tables
 
@@ -84,7 +84,8 @@ def export_candidates(filings: DataFrame, attachments: DataFrame, route: Route,
     pending = attachments.select("file_id", "filing_id", "status").filter(pending_condition(F.col("status"), route))
     with_pending = filings.join(pending.select("filing_id").distinct(), "filing_id", "left_semi")
     filing_rows = greatest_row(with_pending, "filing_id").filter(route.has_client(F.col("client")))
-    return spread_join(pending, filing_rows, "filing_id", spread=["file_id"], piece_rows=piece_rows)
+    hot = shared_hot_keys([attachments], "filing_id", piece_rows)
+    return spread_join(pending, filing_rows, "filing_id", spread=["file_id"], hot=hot)
 
 
 def take_batch(candidates: DataFrame, route: Route, n: int) -> DataFrame:

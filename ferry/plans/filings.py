@@ -4,20 +4,19 @@ The report lists filings with their case as a child record and their files in an
 attachment field. A filing may come back from several runs, pages or fetches of a
 page; the copy with the greatest ``(run_id, page_no, position, page_id)`` stands
 for it. The load upserts the filings table, queues files first seen in the report
-and upserts their names; every step is an outer or anti join on the key, so
-running it again with the same pages changes nothing.
+and upserts their names; running it again with the same pages changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from ferry.functions.dates import month_first_date, parse_day_first, shifted
 from ferry.operators import changes, decode
+from ferry.operators.paging import ranked
 from ferry.operators.ranking import greatest_row, last_by
-from ferry.operators.skew import spread_join
+from ferry.operators.skew import shared_hot_keys, spread_join
 from ferry.session import new_run_folder
 from ferry.sinks.tables import write_table
 from ferry.sources import reports
@@ -185,26 +184,30 @@ def sync_filings(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, out
 def load_new_attachments(spark: SparkSession, root: str) -> DataFrame:
     """Attachments after the daily load queues files first seen in the report."""
     t = Tables(spark, root)
-    return queue_new_files(t.attachments, files_of(kept_copies(t.report_pages)))
+    files = write_table(files_of(kept_copies(t.report_pages)), f"{new_run_folder(spark, 'load_new_attachments')}/report_files")
+    return queue_new_files(t.attachments, files)
 
 
 def sync_attachment_names(spark: SparkSession, root: str) -> DataFrame:
     """Attachment names after the daily load applies the report's file names."""
     t = Tables(spark, root)
-    return upsert_names(t.attachment_names, files_of(kept_copies(t.report_pages)))
+    files = write_table(files_of(kept_copies(t.report_pages)), f"{new_run_folder(spark, 'sync_attachment_names')}/report_files")
+    return upsert_names(t.attachment_names, files)
 
 
 def filings_run_summary(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Counts of one daily load: inserted, updated, queued and rejected pages."""
-    t = Tables(spark, root)
-    decoded = decoded_pages(spark, root, out or new_run_folder(spark, "filings_run_summary"))
-    return summary(reports.rejects_of(decoded), t.filings, t.attachments, latest_copies(decoded))
+    t, out = Tables(spark, root), out or new_run_folder(spark, "filings_run_summary")
+    decoded = decoded_pages(spark, root, out)
+    kept = write_table(latest_copies(decoded), f"{out}/decoded_filings")
+    return summary(reports.rejects_of(decoded), t.filings, t.attachments, kept, write_table(files_of(kept), f"{out}/report_files"))
 
 
 def classify_filing_changes(spark: SparkSession, root: str) -> DataFrame:
     """Each decoded filing marked ``insert`` or ``update`` against the staged filings."""
     t = Tables(spark, root)
-    return changes.change_kind(kept_copies(t.report_pages), t.filings, "filing_id")
+    kept = write_table(kept_copies(t.report_pages).select("filing_id"), f"{new_run_folder(spark, 'classify_filing_changes')}/decoded_filings")
+    return changes.change_kind(kept, t.filings, "filing_id")
 
 
 def backfill_filings(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -226,7 +229,7 @@ def replace_and_requeue(spark: SparkSession, root: str) -> DataFrame:
     attachments = t.attachments.select("file_id", "filing_id", "status")
     # every attachments row, re-pointed when its filing is listed; a mass filing's
     # rows are spread over several tasks
-    joined = spread_join(attachments, last, "filing_id", "left", spread=["file_id", "status"])
+    joined = spread_join(attachments, last, "filing_id", "left", spread=["file_id", "status"], hot=shared_hot_keys([attachments], "filing_id"))
     hit = F.col("last_file").isNotNull()
     kept = joined.select(
         F.when(hit, F.col("last_file")).otherwise(F.col("file_id")).alias("file_id"),
@@ -240,15 +243,11 @@ def replace_and_requeue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_page(spark: SparkSession, root: str, page: int = 2, size: int = 250) -> DataFrame:
-    """One page of decoded filings sorted by filing id, with each row's rank.
-
-    Only the first ``page * size`` rows are kept (a bounded top-n), so ranking them
-    needs no global sort.
-    """
-    records = records_of(kept_copies(Tables(spark, root).report_pages))
-    top = records.select("filing_id", "client").orderBy("filing_id").limit(page * size)
-    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy("filing_id")).cast("bigint"))
-    return ranked.filter(F.col("rank") > (page - 1) * size).select("rank", "filing_id", "client")
+    """One page of decoded filings sorted by filing id, with each row's rank. Only the range
+    of ids that holds the page is ranked."""
+    out = new_run_folder(spark, "report_page")
+    records = write_table(records_of(kept_copies(Tables(spark, root).report_pages)).select("filing_id", "client"), f"{out}/records")
+    return ranked(records, "filing_id", f"{out}/by_id", (page - 1) * size + 1, page * size)
 
 
 def fetch_records(spark: SparkSession, root: str, ids: DataFrame | None = None) -> DataFrame:

@@ -30,7 +30,7 @@ from ferry.functions.names import (
     sql_manifest_name,
     sql_package_name,
 )
-from ferry.operators.skew import PIECE_ROWS, spread_join
+from ferry.operators.skew import PIECE_ROWS, shared_hot_keys, spread_join
 from ferry.session import new_run_folder
 from ferry.sinks.tables import write_dated_csv, write_table
 from ferry.sources.tables import Tables
@@ -77,17 +77,18 @@ def manifest_rows(
     """Migrated files of deleted filings, for the archive to remove (no deduplication).
 
     Attachments and names are joined to filings by filing id with the rows of a
-    mass filing spread over several tasks."""
+    mass filing spread over several tasks; such filings are found once for both."""
+    hot = shared_hot_keys([attachments, attachment_names], "filing_id", piece_rows)
     migrated = spread_join(
         attachments.filter(F.col("status") == MIGRATED).select("file_id", "filing_id"),
         deleted_ids(tombstones),
         "filing_id",
         "left_semi",
-        piece_rows=piece_rows,
+        hot=hot,
     ).select("file_id")
     names = attachment_names.select("file_id", "filing_id", "file_name").join(migrated, "file_id")
     client_filings = filings.select("filing_id", "case_number", "client").filter(F.col("client").isin(*clients))
-    rows = spread_join(names, client_filings, "filing_id", spread=["file_id", "file_name"], piece_rows=piece_rows)
+    rows = spread_join(names, client_filings, "filing_id", spread=["file_id", "file_name"], hot=hot)
     return rows.select(
         "case_number",
         "file_id",
@@ -110,7 +111,8 @@ def live_files(attachments: DataFrame, tombstones: DataFrame, null_aware: bool =
     (``limit 1``), not by scanning into the driver.
     """
     migrated = attachments.filter(F.col("status") == MIGRATED).select("file_id", "filing_id")
-    live = spread_join(migrated, deleted_ids(tombstones), "filing_id", "left_anti", piece_rows=piece_rows).select("file_id").distinct()
+    hot = shared_hot_keys([attachments], "filing_id", piece_rows)
+    live = spread_join(migrated, deleted_ids(tombstones), "filing_id", "left_anti", hot=hot).select("file_id").distinct()
     if null_aware and tombstones.filter(F.col("filing_id").isNull()).limit(1).count() > 0:
         return live.limit(0)
     return live
@@ -118,7 +120,8 @@ def live_files(attachments: DataFrame, tombstones: DataFrame, null_aware: bool =
 
 def deleted_files(attachments: DataFrame, tombstones: DataFrame, piece_rows: int = PIECE_ROWS) -> DataFrame:
     """Distinct files of deleted filings, whatever their status, with their id as text."""
-    files = spread_join(attachments.select("file_id", "filing_id"), deleted_ids(tombstones), "filing_id", "left_semi", piece_rows=piece_rows)
+    hot = shared_hot_keys([attachments], "filing_id", piece_rows)
+    files = spread_join(attachments.select("file_id", "filing_id"), deleted_ids(tombstones), "filing_id", "left_semi", hot=hot)
     return files.select("file_id").distinct().select("file_id", F.col("file_id").cast("string").alias("file_text"))
 
 

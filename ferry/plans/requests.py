@@ -140,6 +140,18 @@ def case_clients(pages: DataFrame) -> DataFrame:
     return kept.select("filing_id", "client", "has_case")
 
 
+def conflicting_clients(pages: DataFrame) -> DataFrame:
+    """Filings of the case report, by their latest copy, whose cases name different clients:
+    the distinct ``clients``, and those of the first and the last case."""
+    records = reports.top_records(pages, CASES_REPORT)
+    named = F.transform(_children(FILING_CASE_LEVEL), lambda case: F.coalesce(_first_value(_pairs(case), "client"), F.lit("")))
+    copies = records.select(*COPY_ORDER, reports.last_value(_pairs(F.get(F.col("nodes"), 0)), "filing_id").try_cast("bigint").alias("filing_id"), named.alias("_named"))
+    kept = last_by(copies, "filing_id", COPY_ORDER).filter(F.col("filing_id").isNotNull())
+    clients = F.array_sort(F.array_remove(F.array_distinct("_named"), ""))
+    ends = [F.coalesce(F.try_element_at("_named", F.lit(i)), F.lit("")).alias(name) for i, name in ((1, "first_client"), (-1, "last_client"))]
+    return kept.select("filing_id", clients.alias("clients"), *ends).filter(F.size("clients") > 1)
+
+
 def apply_clients(filings: DataFrame, clients: DataFrame, as_of: str) -> DataFrame:
     """Every filings row, with the report's client and an update stamp where the
     filing has a case in the report. Never inserts."""
@@ -178,7 +190,8 @@ def sync_requests(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, ru
 def request_attempt_log(spark: SparkSession, root: str, run_id: int = 1) -> DataFrame:
     """Audit rows of a request sync."""
     t = Tables(spark, root)
-    return attempt_log(decoded_requests(t.report_pages), t.requests, run_id)
+    source = write_table(decoded_requests(t.report_pages), f"{new_run_folder(spark, 'request_attempt_log')}/decoded_requests")
+    return attempt_log(source, t.requests, run_id)
 
 
 def sync_request_links(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, run_id: int = 1, out: str | None = None) -> DataFrame:
@@ -187,7 +200,7 @@ def sync_request_links(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_O
     out = out or new_run_folder(spark, "sync_request_links")
     source = write_table(decoded_requests(t.report_pages), f"{out}/decoded_requests")
     write_table(source.filter(F.size("filing_ids") == 0).select("request_id", F.lit("NO_LINKED_FILING").alias("reason")), f"{out}/rejected_requests")
-    links = request_links(source)
+    links = write_table(request_links(source), f"{out}/decoded_links")
     kinds = changes.change_kind(links, t.request_filings, "filing_id")
     audit = kinds.select(F.lit(run_id).cast("bigint").alias("run_id"), "filing_id", F.col("change").alias("outcome"))
     append_table(audit, f"{out}/attempt_log")
@@ -216,10 +229,20 @@ def backfill_clients(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
     return apply_clients(t.filings, clients, as_of).select("filing_id", "client", "updated_at")
 
 
+def client_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Filings whose cases disagree on the client, with the client that is staged. The client
+    decides the export route, and the loads take it from different cases."""
+    t = Tables(spark, root)
+    conflicts = write_table(conflicting_clients(t.report_pages), f"{new_run_folder(spark, 'client_conflicts')}/conflicts")
+    named = t.filings.join(conflicts.select("filing_id"), "filing_id", "left_semi")
+    staged = greatest_row(named, "filing_id").select("filing_id", F.col("client").alias("staged_client"))
+    return conflicts.join(staged, "filing_id", "left")
+
+
 def relate_optional(spark: SparkSession, root: str) -> DataFrame:
     """Requests with their staged linked filings, keeping requests that have none."""
     t = Tables(spark, root)
-    source = decoded_requests(t.report_pages)
+    source = write_table(decoded_requests(t.report_pages), f"{new_run_folder(spark, 'relate_optional')}/decoded_requests")
     clients = greatest_row(t.filings, "filing_id").select("filing_id", "client")
     links = source.select("request_id", F.explode(F.array_distinct("filing_ids")).alias("filing_id")).join(clients, "filing_id")
     return source.select("request_id").join(links, "request_id", "left").select("request_id", "filing_id", "client")

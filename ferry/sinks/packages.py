@@ -2,7 +2,8 @@
 
 Files are written by the executors that hold the rows (``mapInPandas``), through
 ``pyarrow.fs`` so the route root may be a local or mounted folder or any file
-system pyarrow can open by URI. Tasks can be retried, so every file has a
+system pyarrow can open by URI. A root without a scheme lies on Spark's default file
+system, where Spark's own tables go. Tasks can be retried, so every file has a
 deterministic name and is written to a temporary name first, then moved into
 place; writing the same batch twice gives the same files.
 """
@@ -10,7 +11,7 @@ place; writing the same batch twice gives the same files.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 WRITTEN_SCHEMA = T.StructType([T.StructField("file_id", T.LongType()), T.StructField("written", T.BooleanType())])
@@ -50,6 +51,12 @@ def _make_writer(root: str):
     return write_partition
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme of the file system on which Spark would write it."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(folder).toString()
+
+
 def write_packages(packages: DataFrame, root: str, partitions: int | None = None) -> DataFrame:
     """Write each row's ``content`` to ``DATA/<package_name>`` and its ``sidecar`` to
     ``METADATA/<sidecar_name>`` under ``root``; returns ``(file_id, written)``.
@@ -60,4 +67,4 @@ def write_packages(packages: DataFrame, root: str, partitions: int | None = None
     rows = packages.select("file_id", "package_name", "content", "sidecar_name", "sidecar")
     if partitions:
         rows = rows.repartition(partitions, "file_id")
-    return rows.mapInPandas(_make_writer(root), WRITTEN_SCHEMA)
+    return rows.mapInPandas(_make_writer(qualified(packages.sparkSession, root)), WRITTEN_SCHEMA)

@@ -9,9 +9,10 @@ failure replaces its own output instead of adding to it.
 * Callbacks: a batch is validated once and written; its rejects and its latest
   acknowledgement per filing are read from there;
   the filings table is the staged one with the latest of all deltas applied.
-* Filing pages: a batch writes its rejects and a new version of the filings table
-  (with the batch upserted) and of the winning copy per filing, built from the
-  newest complete version before it.
+* Filing pages: a batch writes its rejects and a log of its own changes, the latest copy
+  of each of its filings. At intervals, and when the stream stops, the log's new part is
+  merged into a new version of the filings table, built from the newest complete version
+  before it.
 
 Deltas and winners are merged by an order that travels with the data (arrival for
 callbacks, copy order for pages), so batches may arrive in any order, be split in
@@ -101,8 +102,13 @@ STREAM_COLUMNS = ["filing_id", "case_number", "filing_type", "division", "busine
 
 
 def _committed_versions(spark: SparkSession, path: str) -> list[int]:
-    """Batch ids of the versions under ``path`` whose filings table was written in
-    full (``batch_id=<n>/filings/_SUCCESS`` exists), read from the folder listing."""
+    """Batch ids of the versions under ``path`` whose filings table was written in full."""
+    return _batches(spark, path, "filings/_SUCCESS")
+
+
+def _batches(spark: SparkSession, path: str, marker: str) -> list[int]:
+    """Batch ids of the folders ``batch_id=<n>`` under ``path`` that hold ``marker``, read
+    from the folder listing."""
     jvm = spark.sparkContext._jvm
     folder = jvm.org.apache.hadoop.fs.Path(path)
     fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -111,16 +117,16 @@ def _committed_versions(spark: SparkSession, path: str) -> list[int]:
     found = []
     for status in fs.listStatus(folder):
         name = status.getPath().getName()
-        if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "filings/_SUCCESS")):
+        if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), marker)):
             found.append(int(name.split("=", 1)[1]))
     return sorted(found)
 
 
 def apply_filing_batch(staged: DataFrame, decoded: DataFrame, versions: str, batch_id: int, as_of: str = fl.DEFAULT_AS_OF) -> DataFrame:
-    """Upsert one micro-batch of decoded filing pages into the filings table.
+    """Upsert decoded filing pages, or a part of the log, into the filings table.
 
     Starts from the newest version under ``versions`` written in full before
-    ``batch_id`` (or ``staged`` with no winners), merges the batch's copies into
+    ``batch_id`` (or ``staged`` with no winners), merges the given copies into
     the winning copy per filing, applies the filings whose winner changed, and
     writes both tables as version ``batch_id``. Running it again for the same batch
     rebuilds the same version, so a replayed batch is applied once. Returns the
@@ -134,7 +140,19 @@ def apply_filing_batch(staged: DataFrame, decoded: DataFrame, versions: str, bat
     path = f"{versions}/batch_id={batch_id}"
     merged = write_table(merged.select(*fl.COPY_COLUMNS), f"{path}/winners")
     changed = merged.join(winners.select("filing_id", *fl.COPY_ORDER), ["filing_id", *fl.COPY_ORDER], "left_anti")
-    return write_table(fl.upsert_filings(filings, fl.records_of(changed), as_of), f"{path}/filings")
+    changed = write_table(fl.records_of(changed), f"{path}/changed")
+    return write_table(fl.upsert_filings(filings, changed, as_of), f"{path}/filings")
+
+
+def merge_filing_log(staged: DataFrame, out: str, as_of: str = fl.DEFAULT_AS_OF) -> None:
+    """Merge the part of the log under ``out`` that no version of the filings table holds
+    yet; the new version is numbered by the last batch it holds."""
+    spark, versions, log = staged.sparkSession, f"{out}/versions", f"{out}/log"
+    done = _committed_versions(spark, versions)
+    logged = [b for b in _batches(spark, log, "_SUCCESS") if not done or b > done[-1]]
+    if logged:
+        copies = spark.read.parquet(*[f"{log}/batch_id={b}" for b in logged])
+        apply_filing_batch(staged, copies.withColumn("reason", F.lit(None).cast("string")), versions, logged[-1], as_of)
 
 
 def _version(staged: DataFrame, versions: str, batch_id: int | None) -> tuple[DataFrame, DataFrame]:
@@ -156,15 +174,16 @@ def stream_sync_filings(
     source: str | None = None,
     out: str | None = None,
     max_files: int | None = None,
+    merge_every: int = 50,
 ) -> DataFrame:
     """The daily filing load over report pages arriving under ``source`` (default:
-    the report_pages table), upserting every micro-batch into the filings table.
+    the report_pages table), upserting them into the filings table.
 
-    Each batch decodes its pages once, writes its rejected pages, and writes a new
-    version of the filings table and of the winning copy per filing under
-    ``out/versions/batch_id=<n>`` (:func:`apply_filing_batch`). A copy that arrives
-    after a later one never overwrites it. The newest version's filings table is
-    the result.
+    Each batch decodes its pages once and writes only its rejected pages and its own
+    changes (``out/log/batch_id=<n>``). After every ``merge_every`` batches, and when the
+    stream stops, these are merged into a new version of the filings table under
+    ``out/versions`` (:func:`merge_filing_log`). A copy that arrives after a later one
+    never overwrites it. The newest version's filings table is the result.
     """
     t = Tables(spark, root)
     out = out or new_run_folder(spark, "stream_sync_filings")
@@ -175,9 +194,12 @@ def stream_sync_filings(
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         decoded = write_table(fl.decode_filing_pages(batch), f"{out}/decoded/batch_id={batch_id}")
         reports.rejects_of(decoded).write.mode("overwrite").parquet(f"{out}/rejected/batch_id={batch_id}")
-        apply_filing_batch(staged, decoded, versions, batch_id, as_of)
+        write_table(fl.latest_copies(decoded).select(*fl.COPY_COLUMNS), f"{out}/log/batch_id={batch_id}")
+        if (batch_id + 1) % merge_every == 0:
+            merge_filing_log(staged, out, as_of)
 
     _run_stream(_file_stream(spark, source, t.report_pages.schema, max_files), per_batch, f"{out}/checkpoint")
+    merge_filing_log(staged, out, as_of)
     done = _committed_versions(spark, versions)
     filings, _ = _version(staged, versions, done[-1] if done else None)
     return filings.select(*STREAM_COLUMNS)

@@ -156,7 +156,7 @@ def test_stream_sync_filings_upserts_every_batch(spark, sf001, tmp_path):
     parts = [df.filter("page_id > 5"), df.filter("page_id <= 5")]
     for i, part in enumerate(parts):
         land(part, tmp_path, landing, str(i))
-    jobs.stream_sync_filings(spark, sf001, source=str(landing), out=out, max_files=1)
+    jobs.stream_sync_filings(spark, sf001, source=str(landing), out=out, max_files=1, merge_every=1)
     assert jobs._committed_versions(spark, f"{out}/versions") == [0, 1]
     first = spark.read.parquet(f"{out}/versions/batch_id=0/filings")
     t = filings.Tables(spark, sf001)
@@ -164,6 +164,34 @@ def test_stream_sync_filings_upserts_every_batch(spark, sf001, tmp_path):
     assert sorted(rows_of(first), key=key) == sorted(rows_of(only_first), key=key)
 
 
+def test_stream_batches_write_only_their_changes(spark, sf001, tmp_path):
+    landing = tmp_path / "pages"
+    landing.mkdir()
+    out = str(tmp_path / "out")
+    df = spark.read.parquet(f"{sf001}/report_pages.parquet")
+    parts = [df.filter("page_id > 5"), df.filter("page_id <= 5")]
+    for i, part in enumerate(parts):
+        land(part, tmp_path, landing, str(i))
+    streamed = jobs.stream_sync_filings(spark, sf001, source=str(landing), out=out, max_files=1)
+    assert jobs._committed_versions(spark, f"{out}/versions") == [1]  # merged once, when the stream stopped
+    for i, part in enumerate(parts):
+        assert spark.read.parquet(f"{out}/log/batch_id={i}").count() == filings.kept_copies(part).count()
+    batch = filings.sync_filings(spark, sf001, out=str(tmp_path / "batch")).select(*jobs.STREAM_COLUMNS)
+    assert sorted(rows_of(streamed), key=key) == sorted(rows_of(batch), key=key)
+
+
+def test_upsert_leaves_the_target_in_place(spark, sf001, tmp_path):
+    """A small load is broadcast: the filings are neither shuffled nor sorted."""
+    t = filings.Tables(spark, sf001)
+    source = filings.write_table(filings.records_of(filings.kept_copies(t.report_pages)), str(tmp_path / "source"))
+    rows = filings.upsert_filings(t.filings, source)
+    rows.count()
+    rows.write.format("noop").mode("overwrite").save()
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    updated = plan[plan.index("Union") : plan.index("LeftAnti")]
+    assert "LeftOuter, BuildRight" in updated and "SortMergeJoin" not in updated
+
+
 def test_replace_and_requeue_brute_force(spark, sf001):
     last = xml_oracle.last_listed_files(xml_oracle.load_pages(sf001))
     rows = duckdb.sql(f"SELECT file_id, filing_id, status FROM read_parquet('{sf001}/attachments.parquet')").fetchall()

@@ -1,10 +1,12 @@
 """Odd inputs of single functions; all texts are made up for the tests."""
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ferry.functions import dates
+from ferry.functions import dates, xml
 from ferry.operators.workflow import NO_MATCH, select_transitions
 from ferry.plans.callbacks import EMPTY, REQUIRED_KEYS, validate
+from ferry.sinks import packages
 from ferry.sinks.packages import write_packages
 
 
@@ -44,6 +46,27 @@ def test_actions_without_names_are_rejected(spark):
 
 def test_package_names_may_hold_slashes(spark, tmp_path):
     columns = "file_id long, package_name string, content binary, sidecar_name string, sidecar string"
-    packages = spark.createDataFrame([(1, "1_Laudo 12/2024.pdf", bytearray(b"x"), "1_Laudo 12/2024.xml", "<a/>")], columns)
-    assert write_packages(packages, str(tmp_path)).filter("written").count() == 1
+    files = spark.createDataFrame([(1, "1_Laudo 12/2024.pdf", bytearray(b"x"), "1_Laudo 12/2024.xml", "<a/>")], columns)
+    assert write_packages(files, str(tmp_path)).filter("written").count() == 1
     assert (tmp_path / "DATA" / "1_Laudo 12" / "2024.pdf").read_bytes() == b"x"
+
+
+def test_packages_without_a_scheme_go_where_tables_go(spark, tmp_path):
+    assert packages.qualified(spark, str(tmp_path)) == f"file:{tmp_path}"
+    assert packages.qualified(spark, f"file:{tmp_path}") == f"file:{tmp_path}"
+
+
+def test_well_formed_documents(spark):
+    texts = {
+        "<?xml version='1.0'?>\n<!-- a > b --><!DOCTYPE r><r/>": True,
+        '<!DOCTYPE r [<!ELEMENT r ANY> <!-- ] -->\n<!ENTITY x "]>">]><r>t</r>': True,
+        '<!DOCTYPE r SYSTEM "a>b.dtd" [ ] ><?note?><r/>': True,
+        "\ufeff<?xml version='1.0'?><r/>": True,
+        "\n<?xml version='1.0'?><r/>": False,
+        "<!DOCTYPE r><!DOCTYPE r><r/>": False,
+        "<r/><r/>": False,
+        "<r>": False,
+        "": False,
+    }
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, t string").withColumn("whole", xml.parse_whole(F.col("t"), "r", T.StructType([T.StructField("_VALUE", T.StringType())])))
+    assert {r.t: r.ok for r in rows.select("t", xml.well_formed(F.col("whole"), "r").alias("ok")).collect()} == texts

@@ -1,6 +1,6 @@
 import pytest
 
-from ferry.operators.skew import hot_keys, spread_join
+from ferry.operators.skew import hot_keys, shared_hot_keys, spread_join
 from ferry.plans import export, reconcile
 from ferry.sources.tables import Tables
 from tests.oracle import key, rows_of
@@ -31,6 +31,16 @@ def test_spread_join_equals_plain_join(sides, how, piece_rows):
     want = big.join(other, "k", how)
     assert got.columns == want.columns
     assert sorted(rows_of(got), key=key) == sorted(rows_of(want), key=key)
+    shared = spread_join(big, other, "k", how, hot=shared_hot_keys([other, big], "k", piece_rows))
+    assert sorted(rows_of(shared), key=key) == sorted(rows_of(want), key=key)
+
+
+def test_manifest_reads_attachments_twice(spark, sf001):
+    """Once for the hot filings of all joins, and once for the join itself."""
+    t = Tables(spark, sf001)
+    rows = reconcile.manifest_rows(t.filings, t.attachments, t.attachment_names, t.tombstones)
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Relation" in line and ",status#" in line for line in plan.splitlines()) == 1
 
 
 def test_spread_join_refuses_full_outer(sides):
