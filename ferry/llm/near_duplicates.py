@@ -8,7 +8,8 @@ share, such as a notice or a quotation, falls out of the prefixes.
 
 1. Each task hashes its documents' shingles and sends them, packed by hash range, to be
    counted. Only shingles found more than once come back; the others need no join,
-   they just take up a document's prefix.
+   they just take up a document's prefix. Two sets can only share what came back, so from
+   here on a set is that list and its whole size, and no text is read again.
 2. Documents with equal sets are one node from here on. Nodes are joined on the
    remaining prefix shingles, with length and positional filters, and every surviving
    pair is verified once on its whole sets.
@@ -36,7 +37,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferry.llm.components import components
-from ferry.llm.scratch import Scratch
+from ferry.llm.scratch import Scratch, block_numbers
 from ferry.llm.shingles import WordHashes, mixed, shingle_set
 from ferry.llm.words import utf8
 from ferry.sources.tables import read_table
@@ -47,6 +48,9 @@ PERCENT = 80
 #: Text bytes per block of documents, and per range of shingle hashes.
 BLOCK_BYTES = 12_000_000
 
+#: Most hash ranges, as a power of two. A range keeps 32 more bits of each hash, so hashes grow with the input.
+MOST_RANGE_BITS = 14
+
 #: Rounds that compare a shingle's nodes with a single one before all remaining pairs are.
 STAR_ROUNDS = 2
 
@@ -54,33 +58,35 @@ _BLOCK = "part long, block long, ids binary, sizes binary, sets binary"
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """Sorted 32-bit integers as byte planes of their differences, which compress well."""
-    steps = np.diff(values.astype(np.int64), prepend=0).astype("<u4")
-    return steps.view(np.uint8).reshape(-1, 4).T.tobytes()
+    """Sorted integers as byte planes of their differences, which compress well."""
+    steps = np.diff(values, prepend=values.dtype.type(0))
+    return steps.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
 
 
-def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(packed, dtype=np.uint8).reshape(4, -1)
-    return np.cumsum(np.ascontiguousarray(planes.T).view("<u4").ravel(), dtype=np.int64).astype(np.uint32)
+def _unpack(packed: bytes, kind: str) -> np.ndarray:
+    planes = np.frombuffer(packed, dtype=np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view(kind).ravel(), dtype=kind)
 
 
-def _blocks(ranges: int):
+def _blocks(bits: int):
     """Turns documents (id, text) into blocks: one row of set sizes and set hashes, and a
-    row per hash range with the block's shingles there and the documents they are in."""
+    row per hash range with the block's shingles there and the documents they are in.
+    ``bits`` bits of a hash tell its range."""
+    hashed = ~np.uint64(2 ** (32 - bits) - 1)
 
     def write(number: int, ids: list[int], sets: list[np.ndarray]) -> pa.RecordBatch:
         sizes = np.array([len(s) for s in sets], dtype="<u4")
         whole = mixed(np.array([s.sum(dtype=np.uint64) for s in sets], dtype="<u8") + sizes)
-        keys = np.sort(np.concatenate(sets) & np.uint64(0xFFFFFFFF00000000) | np.repeat(np.arange(len(sets), dtype=np.uint64), sizes))
-        cuts = np.searchsorted(keys, (np.arange(1, ranges, dtype=np.uint64) * np.uint64(2**32 // ranges)) << np.uint64(32))
+        keys = np.sort(np.concatenate(sets) & hashed | np.repeat(np.arange(len(sets), dtype=np.uint64), sizes))
+        cuts = np.searchsorted(keys, np.arange(1, 2**bits, dtype=np.uint64) << np.uint64(64 - bits))
         rows = [(-1, number, np.array(ids, dtype="<i8").tobytes(), sizes.tobytes(), whole.tobytes())]
         for part, some in enumerate(np.split(keys, cuts)):
             if len(some):
-                rows.append((part, number, some.astype("<u2").tobytes(), None, _pack((some >> np.uint64(32)).astype(np.uint32))))
+                rows.append((part, number, some.astype("<u2").tobytes(), None, _pack(((some << np.uint64(bits)) >> np.uint64(32)).astype("<u4"))))
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), *[pa.binary()] * 3), strict=True)], ["part", "block", "ids", "sizes", "sets"])
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, ids, sets, size = WordHashes(), [], [], 0
+        hashes, numbers, ids, sets, size = WordHashes(), block_numbers(), [], [], 0
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), strict=True):
                 value = text.as_py()
@@ -88,24 +94,19 @@ def _blocks(ranges: int):
                 sets.append(shingle_set(hashes(value)))
                 size += len(value)
                 if size >= BLOCK_BYTES or len(ids) == 2**16:
-                    yield write(_block_number(ids), ids, sets)
+                    yield write(next(numbers), ids, sets)
                     ids, sets, size = [], [], 0
         if ids:
-            yield write(_block_number(ids), ids, sets)
+            yield write(next(numbers), ids, sets)
 
     return blocks
 
 
-def _block_number(ids: list[int]) -> int:
-    """A number for the block that another run of its task gives again."""
-    return int(mixed(np.array(ids, dtype=np.int64).view(np.uint64)).sum(dtype=np.uint64).astype(np.int64))
-
-
 def _repeated(rows: pa.Table) -> pa.Table:
     """Of one hash range: each block's shingles that occur more than once, with a rank of
     how frequent they are."""
     blocks, owners = rows["block"].to_pylist(), [np.frombuffer(x, "<u2") for x in rows["ids"].to_pylist()]
-    hashes = [_unpack(x) for x in rows["sets"].to_pylist()]
+    hashes = [_unpack(x, "<u4") for x in rows["sets"].to_pylist()]
     found, counts = np.unique(np.concatenate(hashes), return_counts=True)
     found, counts = found[counts > 1], counts[counts > 1]
     rank = np.minimum(np.log2(counts) * 8, 255).astype(np.uint8)
@@ -117,46 +118,74 @@ def _repeated(rows: pa.Table) -> pa.Table:
         if some.any():
             for name, value in (("block", block), ("ids", owner[some].tobytes()), ("sizes", rank[at[some]].tobytes()), ("sets", _pack(own[some]))):
                 out[name].append(value)
-    return pa.table({"block": pa.array(out["block"], pa.int64()), **{n: pa.array(out[n], pa.binary()) for n in ("ids", "sizes", "sets")}})
+    part = pa.array(np.full(len(out["block"]), rows["part"][0].as_py()), pa.int64())
+    return pa.table({"part": part, "block": pa.array(out["block"], pa.int64()), **{n: pa.array(out[n], pa.binary()) for n in ("ids", "sizes", "sets")}})
+
+
+_PREFIXES = "token long, node long, size int, place int, own float, shared binary"
 
 
 def _prefixes(rows: pa.Table) -> pa.Table:
-    """Of one block: the repeated shingles in each document's prefix, with their place."""
+    """Of one block: the repeated shingles in each set's prefix, with their place, and a row
+    with all repeated shingles of the set (``shared``). Equal sets are given once."""
     head = rows.filter(pa.compute.equal(rows["part"], -1)).to_pylist()[0]
-    shared = rows.filter(pa.compute.not_equal(rows["part"], -1))
+    parts = rows.filter(pa.compute.not_equal(rows["part"], -1))
     sizes, nodes = np.frombuffer(head["sizes"], "<u4").astype(np.int64), np.frombuffer(head["sets"], "<i8")
-    if not len(shared):
-        return pa.table({n: pa.array([], t) for n, t in (("token", pa.int64()), ("node", pa.int64()), ("size", pa.int32()), ("place", pa.int32()), ("own", pa.float32()))})
-    docs = np.concatenate([np.frombuffer(x, "<u2") for x in shared["ids"].to_pylist()]).astype(np.int64)
-    ranks = np.concatenate([np.frombuffer(x, np.uint8) for x in shared["sizes"].to_pylist()]).astype(np.uint64)
-    tokens = np.concatenate([_unpack(x) for x in shared["sets"].to_pylist()])
-    order = np.argsort((docs.astype(np.uint64) << np.uint64(40)) | (ranks << np.uint64(32)) | tokens)
-    docs, tokens = docs[order], tokens[order]
+    one = np.zeros(len(nodes), dtype=bool)
+    one[np.unique(nodes, return_index=True)[1]] = True
+    docs, ranks, tokens = [np.zeros(0, np.uint16)], [np.zeros(0, np.uint8)], [np.zeros(0, np.uint64)]
+    for part in parts.to_pylist():
+        docs.append(np.frombuffer(part["ids"], "<u2"))
+        ranks.append(np.frombuffer(part["sizes"], np.uint8))
+        tokens.append(_unpack(part["sets"], "<u4") | np.uint64(part["part"] << 32))
+    docs, ranks, tokens = np.concatenate(docs), np.concatenate(ranks), np.concatenate(tokens)
+    docs, ranks, tokens = (x[one[docs]] for x in (docs, ranks, tokens))
+
+    by_token = np.argsort(tokens)
+    by_doc = by_token[np.argsort(docs[by_token], kind="stable")]
     counts = np.bincount(docs, minlength=len(sizes))
-    place = np.arange(len(docs)) - np.repeat(np.cumsum(counts) - counts, counts) + (sizes - counts)[docs]
-    prefix = sizes - -(-sizes * PERCENT // 100) + 1
-    kept = place < prefix[docs]
+    ends = np.cumsum(counts)
+    held = np.flatnonzero(counts)
+    lists = pa.array([_pack(tokens[by_doc[e - c : e]]) for e, c in zip(ends[held].tolist(), counts[held].tolist(), strict=True)], pa.binary())
+
+    order = np.argsort((ranks.astype(np.uint64) << np.uint64(48)) | tokens)
+    order = order[np.argsort(docs[order], kind="stable")]
+    docs, tokens = docs[order].astype(np.int64), tokens[order]
+    place = np.arange(len(docs)) - (ends - counts)[docs] + (sizes - counts)[docs]
+    kept = place < (sizes - -(-sizes * PERCENT // 100) + 1)[docs]
     docs, tokens, place = docs[kept], tokens[kept], place[kept]
     own = ((sizes - counts) / np.maximum(sizes, 1)).astype(np.float32)
-    return pa.table({"token": tokens.astype(np.int64), "node": nodes[docs], "size": sizes[docs].astype(np.int32), "place": place.astype(np.int32), "own": own[docs]})
+
+    both = np.append(docs, held)
+    nothing = lambda kind: pa.nulls(len(held), kind)
+    columns = {
+        "token": pa.chunked_array([pa.array(tokens.astype(np.int64)), nothing(pa.int64())]),
+        "node": nodes[both],
+        "size": sizes[both].astype(np.int32),
+        "place": pa.chunked_array([pa.array(place.astype(np.int32)), nothing(pa.int32())]),
+        "own": own[both],
+        "shared": pa.chunked_array([pa.nulls(len(docs), pa.binary()), lists]),
+    }
+    return pa.table(columns)
 
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs whose whole sets overlap enough; expects the texts ``a_text`` and ``b_text``
-    and keeps the last set of ``a``, by which the pairs are sorted."""
-    hashes, last, left = WordHashes(), None, np.zeros(0, dtype=np.uint64)
+    """Pairs whose sets overlap enough, from their sizes and repeated shingles; keeps the last
+    set of ``a``, by which the pairs are sorted."""
+    last, left, left_parts = None, np.zeros(0, dtype=np.uint64), None
+    count = lambda tokens: np.bincount((tokens & np.uint64(255)).astype(np.int64), minlength=256)
     for batch in batches:
         kept = []
-        for i, (a, one, two) in enumerate(zip(batch["a"].to_pylist(), utf8(batch["a_text"]), utf8(batch["b_text"]), strict=True)):
+        for i, (a, b_shared, size) in enumerate(zip(batch["a"].to_pylist(), batch["b_shared"], batch["sizes"].to_pylist(), strict=True)):
             if a != last:
-                last, left = a, shingle_set(hashes(one.as_py()))
-            right = shingle_set(hashes(two.as_py()))
-            parts = np.abs(np.bincount((left >> np.uint64(56)).astype(np.int64), minlength=256) - np.bincount((right >> np.uint64(56)).astype(np.int64), minlength=256)).sum()
-            most = (len(left) + len(right) - parts) // 2
-            if 100 * most < PERCENT * (len(left) + len(right) - most):
+                last, left = a, _unpack(batch["a_shared"][i].as_py(), "<u8")
+                left_parts = count(left)
+            right = _unpack(b_shared.as_py(), "<u8")
+            most = np.minimum(left_parts, count(right)).sum()
+            if (100 + PERCENT) * most < PERCENT * size:
                 continue
             both = len(np.intersect1d(left, right, assume_unique=True))
-            if 100 * both >= PERCENT * (len(left) + len(right) - both):
+            if (100 + PERCENT) * both >= PERCENT * size:
                 kept.append(i)
         yield batch.select(["a", "b"]).take(pa.array(kept, pa.int64()))
 
@@ -172,8 +201,8 @@ def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class _Join:
     """Candidate pairs, verified links and components of one join."""
 
-    def __init__(self, texts: DataFrame, prefixes: DataFrame, scratch: Scratch):
-        self.texts, self.prefixes, self.scratch = texts, prefixes, scratch
+    def __init__(self, sets: DataFrame, prefixes: DataFrame, scratch: Scratch):
+        self.sets, self.prefixes, self.scratch = sets, prefixes, scratch
         self.links: DataFrame | None = None
         self.checked: DataFrame | None = None
 
@@ -191,8 +220,9 @@ class _Join:
         new = self.scratch.write(new)
         if new.isEmpty():
             return
-        joined = new.join(self.texts.toDF("b", "b_text"), "b").join(self.texts.toDF("a", "a_text"), "a").sortWithinPartitions("a")
-        links = self.scratch.write(joined.select("a", "b", "a_text", "b_text").mapInArrow(_verify, "a long, b long"))
+        joined = new.join(self.sets.toDF("b", "b_size", "b_shared"), "b").join(self.sets.toDF("a", "a_size", "a_shared"), "a").sortWithinPartitions("a")
+        whole = (F.col("a_size") + F.col("b_size")).cast("long").alias("sizes")
+        links = self.scratch.write(joined.select("a", "b", "a_shared", "b_shared", whole).mapInArrow(_verify, "a long, b long"))
         self.links = links if self.links is None else self.links.union(links)
         self.checked = new if self.checked is None else self.checked.union(new)
 
@@ -232,22 +262,22 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     spark = docs.sparkSession
     docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    ranges = int(max(1, -(-total // BLOCK_BYTES)))
+    bits = min(MOST_RANGE_BITS, max(1, int(total // BLOCK_BYTES).bit_length()))
 
     scratch = Scratch(spark, "near-duplicates")
-    blocks = scratch.write(docs.mapInArrow(_blocks(ranges), _BLOCK))
+    blocks = scratch.write(docs.mapInArrow(_blocks(bits), _BLOCK))
     heads = blocks.filter("part = -1")
-    repeated = blocks.filter("part >= 0").groupBy("part").applyInArrow(_repeated, "block long, ids binary, sizes binary, sets binary")
-    gathered = heads.unionByName(repeated.withColumn("part", F.lit(0).cast("long")))
-    prefixes = scratch.write(gathered.groupBy("block").applyInArrow(_prefixes, "token long, node long, size int, place int, own float").distinct())
+    repeated = blocks.filter("part >= 0").groupBy("part").applyInArrow(_repeated, _BLOCK)
+    found = scratch.write(heads.unionByName(repeated).groupBy("block").applyInArrow(_prefixes, _PREFIXES))
+    prefixes = scratch.write(found.filter("shared IS NULL").drop("shared").distinct())
     sets = scratch.write(heads.select("ids", "sets", "sizes").mapInArrow(_members, "id long, node long, n long"))
 
     nodes = sets.filter("n > 0").groupBy("node").agg(F.min("id").alias("id"))
     shared = prefixes.groupBy("token").agg(F.min("node").alias("least"), F.max("node").alias("most")).filter("least <> most")
-    compared = scratch.write(nodes.join(prefixes.join(shared, "token").select("node").distinct(), "node"))
-    texts = scratch.write(docs.join(compared, "id").dropDuplicates(["node"]).select("node", "text"))
+    compared = scratch.write(prefixes.join(shared, "token").select("node").distinct())
+    lists = found.filter("shared IS NOT NULL").select("node", "size", "shared").join(compared, "node", "left_semi").dropDuplicates(["node"])
 
-    links = _Join(texts, prefixes, scratch).run()
+    links = _Join(scratch.write(lists), prefixes, scratch).run()
     named = nodes.withColumn("root", F.col("node"))
     if links is not None:
         named = nodes.join(components(links, scratch), "node", "left").withColumn("root", F.coalesce("root", "node"))

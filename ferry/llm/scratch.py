@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import count
+
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from ferry.session import new_run_folder
@@ -24,3 +28,9 @@ class Scratch:
         """Delete the tables written here; frames that read them must not be used again."""
         hadoop = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._folder)
         hadoop.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop, True)
+
+
+def block_numbers() -> Iterator[int]:
+    """Numbers for the blocks that a task writes. No other task gives them, whatever its rows,
+    and a task that runs again gives the same."""
+    return count(TaskContext.get().partitionId() << 32)

@@ -78,6 +78,16 @@ def test_near_duplicates_equal_brute_force(spark, documents, no_documents, sf001
     assert near_duplicates.near_duplicates(no_documents).count() == 0
 
 
+def test_rows_that_occur_twice(spark, documents):
+    """Two partitions with the same rows: every row is a document of its own."""
+    twice = documents.coalesce(1).union(documents.coalesce(1))
+    found = collections.Counter((r.doc_id, r.n_shingles, r.component_id) for r in near_duplicates.near_duplicates(twice).collect())
+    once = components(documents.select("doc_id", "text").collect())
+    assert found == {(doc, *rest): 2 for doc, rest in once.items()}
+    scores = collections.Counter(r.doc_id for r in suffix_tree.score_texts(twice.withColumn("learn", F.lit(True)), "learn").collect())
+    assert scores == {doc: 2 for doc in once}
+
+
 def test_repeated_passages_equal_brute_force(documents, no_documents):
     texts = {r.doc_id: words(r.text) for r in documents.collect()}
     holders = collections.defaultdict(set)
