@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ferry.llm.memory import releasing
 from ferry.llm.words import utf8
 from ferry.sources.tables import read_table
 
@@ -106,6 +107,7 @@ def encode(docs: DataFrame, definition: str, text: str = "text") -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     @F.arrow_udf("binary")
+    @releasing
     def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _Encoder(shared.value)
         for texts in batches:
@@ -121,6 +123,7 @@ def decode(encoded: DataFrame, definition: str, ids: str = "ids") -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(definition)
 
     @F.arrow_udf("string")
+    @releasing
     def text_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decoder = _Decoder(shared.value)
         for packed in batches:
@@ -129,23 +132,25 @@ def decode(encoded: DataFrame, definition: str, ids: str = "ids") -> DataFrame:
     return encoded.withColumn("decoded", text_of.asNondeterministic()(F.col(ids)))
 
 
-def encode_and_decode(docs: DataFrame, definition: str, text: str = "text") -> DataFrame:
-    """Both steps in one pass over the texts: ``ids``, ``n_tokens`` and ``decoded``."""
+def encode_and_decode(docs: DataFrame, definition: str, text: str = "text", keep_text: bool = True) -> DataFrame:
+    """Both steps in one pass over the texts: ``docs`` with ``ids``, ``n_tokens`` and
+    ``decoded``, which replace columns of these names. Without ``keep_text`` the texts are
+    left out. Results leave the task :data:`SLICE_ROWS` rows at a time."""
     _check(definition)
     shared = docs.sparkSession.sparkContext.broadcast(definition)
+    kept = [c for c in docs.columns if c not in ("ids", "decoded", "n_tokens") and (keep_text or c != text)]
+    schema = docs.select(*kept).schema.add("ids", "binary").add("decoded", "string")
+    texts = docs.select(*kept, F.col(text).alias("_text"))
 
-    @F.arrow_udf("struct<ids: binary, decoded: string>")
-    def both_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def both_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, decoder = _Encoder(shared.value), _Decoder(shared.value)
-        for texts in batches:
-            parts = []
-            for some in _slices(texts):
-                ids = [encoder(value) for value in some]
-                parts.append(pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(map(decoder, ids), pa.string())], ["ids", "decoded"]))
-            yield pa.concat_arrays(parts)
+        for batch in batches:
+            for start in range(0, len(batch), SLICE_ROWS):
+                rows = batch.slice(start, SLICE_ROWS)
+                ids = [encoder(value) for value in utf8(rows.column(len(kept))).to_pylist()]
+                yield pa.RecordBatch.from_arrays([*rows.columns[: len(kept)], pa.array(ids, pa.binary()), pa.array(map(decoder, ids), pa.string())], schema.names)
 
-    both = docs.withColumn("_both", both_of.asNondeterministic()(F.col(text)))
-    return _with_counts(both.withColumns({"ids": F.col("_both.ids"), "decoded": F.col("_both.decoded")}).drop("_both"))
+    return _with_counts(texts.mapInArrow(releasing(both_of), schema))
 
 
 def token_digests(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
@@ -157,7 +162,7 @@ def token_digests(spark: SparkSession, root: str, vocabulary: str | None = None)
     """
     definition = read_vocabulary(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    both = encode_and_decode(docs, definition)
+    both = encode_and_decode(docs, definition, keep_text=False)
     return both.select(
         "doc_id",
         "n_tokens",

@@ -30,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ferry.llm.memory import releasing
 from ferry.llm.words import fold
 from ferry.sources.tables import read_table
 
@@ -118,6 +119,7 @@ def identify(docs: DataFrame, samples: dict[str, str], text: str = "text") -> Da
     shared = docs.sparkSession.sparkContext.broadcast(tuple(sorted(samples.items())))
 
     @F.arrow_udf("struct<lang_pred: string, score: double>")
+    @releasing
     def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         names = [name for name, _ in shared.value]
         bits = np.array([np.log2(len(sample) + 1) for _, sample in shared.value])

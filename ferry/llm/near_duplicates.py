@@ -37,6 +37,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferry.llm.components import components
+from ferry.llm.memory import releasing
 from ferry.llm.scratch import Scratch, block_numbers
 from ferry.llm.shingles import WordHashes, mixed, shingle_set
 from ferry.llm.words import utf8
@@ -46,7 +47,7 @@ from ferry.sources.tables import read_table
 PERCENT = 80
 
 #: Text bytes per block of documents, and per range of shingle hashes.
-BLOCK_BYTES = 12_000_000
+BLOCK_BYTES, RANGE_BYTES = 6_000_000, 12_000_000
 
 #: Most hash ranges, as a power of two. A range keeps 32 more bits of each hash, so hashes grow with the input.
 MOST_RANGE_BITS = 14
@@ -222,7 +223,7 @@ class _Join:
             return
         joined = new.join(self.sets.toDF("b", "b_size", "b_shared"), "b").join(self.sets.toDF("a", "a_size", "a_shared"), "a").sortWithinPartitions("a")
         whole = (F.col("a_size") + F.col("b_size")).cast("long").alias("sizes")
-        links = self.scratch.write(joined.select("a", "b", "a_shared", "b_shared", whole).mapInArrow(_verify, "a long, b long"))
+        links = self.scratch.write(joined.select("a", "b", "a_shared", "b_shared", whole).mapInArrow(releasing(_verify), "a long, b long"))
         self.links = links if self.links is None else self.links.union(links)
         self.checked = new if self.checked is None else self.checked.union(new)
 
@@ -262,10 +263,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     spark = docs.sparkSession
     docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = min(MOST_RANGE_BITS, max(1, int(total // BLOCK_BYTES).bit_length()))
+    bits = min(MOST_RANGE_BITS, max(1, int(total // RANGE_BYTES).bit_length()))
 
     scratch = Scratch(spark, "near-duplicates")
-    blocks = scratch.write(docs.mapInArrow(_blocks(bits), _BLOCK))
+    blocks = scratch.write(docs.mapInArrow(releasing(_blocks(bits)), _BLOCK))
     heads = blocks.filter("part = -1")
     repeated = blocks.filter("part >= 0").groupBy("part").applyInArrow(_repeated, _BLOCK)
     found = scratch.write(heads.unionByName(repeated).groupBy("block").applyInArrow(_prefixes, _PREFIXES))

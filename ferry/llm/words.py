@@ -15,6 +15,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ferry.llm.memory import releasing
+
 #: The same rule for SQL functions.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -47,6 +49,7 @@ def word_counts(texts: pa.Array) -> np.ndarray:
 
 
 @F.arrow_udf(T.LongType())
+@releasing
 def n_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Number of words of a text; 0 for null."""
     for texts in batches:
