@@ -8,7 +8,9 @@ columns of ``docs``.
 
 from __future__ import annotations
 
+import functools
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,25 @@ from ferry.session import new_run_folder
 from ferry.sources.tables import read_table
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _rows_to_python(rows: int) -> Callable[[Stage], Stage]:
+    """Sets how many rows the stage's Python workers get at once. Spark's default of 10,000
+    suits short values; as many whole documents take tens of megabytes, several times over."""
+
+    def decorate(stage: Stage) -> Stage:
+        @functools.wraps(stage)
+        def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+            spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+            return stage(spark, docs, sf_dir)
+
+        return run_stage
+
+    return decorate
+
+
+@_rows_to_python(1_000)
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents without text in any language; fills in languages that are missing."""
     judged = language.identify(docs, language.sample_texts(docs))
@@ -32,6 +53,7 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return cleaned.withColumn("n_chars", changed.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
+@_rows_to_python(10_000)
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the first document of every group of near copies."""
     found = near_duplicates.near_duplicates(docs)
@@ -40,15 +62,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id"])
 
 
+@_rows_to_python(1_000)
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draws every source to its target weight, in shards that are shuffled inside."""
     return mixture.mix(docs).select(docs.columns)
 
 
+@_rows_to_python(1_000)
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every text, and the text that they stand for."""
     definition = bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    return bpe.encode_and_decode(docs.select("doc_id", "lang", "source", "text"), definition).drop("text")
+    return bpe.encode_and_decode(docs.select("doc_id", "lang", "source", "text"), definition, keep_text=False)
 
 
 STAGES = [
