@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferry.llm import bpe, language, lines, mixture, near_duplicates
+from ferry.llm.scratch import Scratch
 from ferry.session import new_run_folder
 from ferry.sources.tables import read_table
 
@@ -57,7 +58,10 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the first document of every group of near copies."""
     found = near_duplicates.near_duplicates(docs)
-    kept = docs.join(found.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    # the ids to drop are few and written by themselves: while their measured size allows it
+    # they are broadcast, and no text is moved
+    dropped = Scratch(spark, "near-duplicates").write(found.filter("doc_id <> component_id").select("doc_id"))
+    kept = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
     repeated = found.groupBy("doc_id").count().filter("count > 1")
     return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id"])
 
