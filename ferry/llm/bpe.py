@@ -33,10 +33,10 @@ from ferry.llm.words import utf8
 from ferry.sources.tables import read_table
 
 #: Distinct words that one task's table holds at most.
-TABLE_WORDS = 300_000
+TABLE_WORDS = 150_000
 
 #: Words given to the tokenizer at once.
-BATCH_WORDS = 5_000
+BATCH_WORDS = 1_000
 
 #: Texts turned into Python objects at once.
 SLICE_ROWS = 250
@@ -76,11 +76,8 @@ class _Encoder:
 class _Decoder:
     """Texts of packed ids, through the table of pieces."""
 
-    def __init__(self, definition: str):
-        parsed = json.loads(definition)
-        by_id = {i: piece for piece, i in parsed["model"]["vocab"].items()}
-        by_id |= {added["id"]: added["content"] for added in parsed["added_tokens"]}
-        self.pieces = [by_id.get(i, "") for i in range(max(by_id) + 1)]
+    def __init__(self, pieces: list[str]):
+        self.pieces = pieces
 
     def __call__(self, ids: bytes) -> str:
         return " ".join(map(self.pieces.__getitem__, np.frombuffer(ids, "<u4").tolist()))
@@ -97,9 +94,14 @@ def _with_counts(encoded: DataFrame) -> DataFrame:
     return encoded.withColumn("n_tokens", F.expr("CAST(octet_length(ids) DIV 4 AS BIGINT)"))
 
 
-def _check(definition: str) -> None:
-    if json.loads(definition)["decoder"] is not None:
+def _pieces(definition: str) -> list[str]:
+    """The vocabulary by id. The driver reads it, so that no task has to parse the definition."""
+    parsed = json.loads(definition)
+    if parsed["decoder"] is not None:
         raise ValueError("only tokenizers without a decoder are supported")
+    by_id = {i: piece for piece, i in parsed["model"]["vocab"].items()}
+    by_id |= {added["id"]: added["content"] for added in parsed["added_tokens"]}
+    return [by_id.get(i, "") for i in range(max(by_id) + 1)]
 
 
 def encode(docs: DataFrame, definition: str, text: str = "text") -> DataFrame:
@@ -119,8 +121,7 @@ def encode(docs: DataFrame, definition: str, text: str = "text") -> DataFrame:
 def decode(encoded: DataFrame, definition: str, ids: str = "ids") -> DataFrame:
     """``encoded`` with ``decoded``: the pieces of the packed ids, special tokens
     included, separated by spaces as a tokenizer without a decoder joins them."""
-    _check(definition)
-    shared = encoded.sparkSession.sparkContext.broadcast(definition)
+    shared = encoded.sparkSession.sparkContext.broadcast(_pieces(definition))
 
     @F.arrow_udf("string")
     @releasing
@@ -136,14 +137,13 @@ def encode_and_decode(docs: DataFrame, definition: str, text: str = "text", keep
     """Both steps in one pass over the texts: ``docs`` with ``ids``, ``n_tokens`` and
     ``decoded``, which replace columns of these names. Without ``keep_text`` the texts are
     left out. Results leave the task :data:`SLICE_ROWS` rows at a time."""
-    _check(definition)
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    shared = docs.sparkSession.sparkContext.broadcast((definition, _pieces(definition)))
     kept = [c for c in docs.columns if c not in ("ids", "decoded", "n_tokens") and (keep_text or c != text)]
     schema = docs.select(*kept).schema.add("ids", "binary").add("decoded", "string")
     texts = docs.select(*kept, F.col(text).alias("_text"))
 
     def both_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, decoder = _Encoder(shared.value), _Decoder(shared.value)
+        encoder, decoder = _Encoder(shared.value[0]), _Decoder(shared.value[1])
         for batch in batches:
             for start in range(0, len(batch), SLICE_ROWS):
                 rows = batch.slice(start, SLICE_ROWS)

@@ -37,6 +37,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -86,7 +87,7 @@ def _count(vocabulary: dict[bytes, int]):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = utf8(batch.column(1))
-            total = np.cumsum(pa.compute.binary_length(texts).to_numpy(zero_copy_only=False))
+            total = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
             cuts = [0, *(np.flatnonzero(np.diff(total // CHUNK_BYTES)) + 1).tolist(), len(batch)]
             for start, end in zip(cuts[:-1], cuts[1:], strict=True):
                 if end > start:

@@ -33,6 +33,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -129,8 +130,8 @@ _PREFIXES = "token long, node long, size int, place int, own float, shared binar
 def _prefixes(rows: pa.Table) -> pa.Table:
     """Of one block: the repeated shingles in each set's prefix, with their place, and a row
     with all repeated shingles of the set (``shared``). Equal sets are given once."""
-    head = rows.filter(pa.compute.equal(rows["part"], -1)).to_pylist()[0]
-    parts = rows.filter(pa.compute.not_equal(rows["part"], -1))
+    head = rows.filter(pc.equal(rows["part"], -1)).to_pylist()[0]
+    parts = rows.filter(pc.not_equal(rows["part"], -1))
     sizes, nodes = np.frombuffer(head["sizes"], "<u4").astype(np.int64), np.frombuffer(head["sets"], "<i8")
     one = np.zeros(len(nodes), dtype=bool)
     one[np.unique(nodes, return_index=True)[1]] = True

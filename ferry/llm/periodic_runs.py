@@ -31,6 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -181,7 +182,7 @@ def _search(ids: list, texts: list[bytes]) -> pa.RecordBatch:
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = utf8(batch.column(1))
-        sizes = pa.compute.binary_length(texts).to_numpy(zero_copy_only=False)
+        sizes = pc.binary_length(texts).to_numpy(zero_copy_only=False)
         cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // CHUNK_BYTES)) + 1
         for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(batch)], strict=True):
             if end > start:
