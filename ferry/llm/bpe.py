@@ -33,10 +33,10 @@ from ferry.llm.words import utf8
 from ferry.sources.tables import read_table
 
 #: Distinct words that one task's table holds at most.
-TABLE_WORDS = 150_000
+TABLE_WORDS = 300_000
 
 #: Words given to the tokenizer at once.
-BATCH_WORDS = 1_000
+BATCH_WORDS = 5_000
 
 #: Texts turned into Python objects at once.
 SLICE_ROWS = 250
