@@ -130,7 +130,7 @@ def payload(entries: Column, record_id: Column, level_id: Column, subform_field_
             F.lit('"'), e["field_id"].cast("string"), F.lit('":{"Type":'), e["type"].cast("string"), F.lit(',"Value":'), e["json"],
             F.lit(',"FieldId":'), e["field_id"].cast("string"), F.lit("}"),
         ),
-    )
+    )
     head = F.when(record_id.isNotNull(), F.concat(F.lit('"Id":'), record_id.cast("string"), F.lit(","))).otherwise(F.lit(""))
     body = F.concat(
         F.lit('{"Content":{'), head, F.lit('"LevelId":'), level_id.cast("string"), F.lit(',"FieldContents":{'), F.array_join(contents, ","), F.lit("}}")

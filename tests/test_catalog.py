@@ -64,7 +64,7 @@ def bodies(spark, root, subforms):
             else catalog.UNKNOWN_FIELDS if unknown is None
             else catalog.UNKNOWN_VALUES if unknown
             else None
-        )
+        )
         if reject is None:
             content = {"LevelId": next(iter(fields.values())).level_id, "FieldContents": sent} | ({} if c.record_id is None else {"Id": c.record_id})
             sent = {"Content": content} | ({"SubformFieldId": outer.field_id} if subforms else {})
