@@ -60,12 +60,12 @@ def drop_boilerplate(
     held = different.select("_host", F.explode_outer(F.array_append("_lines", F.lit(None).cast("long"))).alias("line"))
     # the row without a line, one per page, counts the pages of the host
     counts = held.groupBy("_host", "line").agg(F.count(F.lit(1)).alias("pages")).filter(F.col("line").isNull() | (F.col("pages") >= min_pages))
-    found = counts.groupBy("_host").agg(
-        F.max(F.when(F.col("line").isNull(), F.col("pages"))).alias("total"),
-        F.collect_list(F.when(F.col("line").isNotNull(), F.struct("line", "pages"))).alias("lines"),
-    )
-    boilerplate = found.select("_host", F.filter("lines", lambda x: x["pages"] > max_ratio * F.col("total"))["line"].alias("_boilerplate")).filter(F.size("_boilerplate") > 0)
-    boilerplate = Scratch(pages.sparkSession, "boilerplate").write(boilerplate)
+    scratch = Scratch(pages.sparkSession, "boilerplate")
+    counts = scratch.write(counts)
+    totals = counts.filter(F.col("line").isNull()).select("_host", F.col("pages").alias("total"))
+    # the ratio comes first, so that a host's list is short whatever its number of lines
+    repeated = counts.filter(F.col("line").isNotNull()).join(totals, "_host").filter(F.col("pages") > max_ratio * F.col("total"))
+    boilerplate = scratch.write(repeated.groupBy("_host").agg(F.collect_list("line").alias("_boilerplate")))
 
     joined = pages.join(boilerplate, F.col(host) == F.col("_host"), "left")
     parts = F.split(text, "\n")

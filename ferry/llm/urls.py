@@ -89,15 +89,15 @@ def _templates(judged: DataFrame, scratch: Scratch) -> DataFrame:
     placed = F.transform("_segments", lambda s, i: F.concat(i.cast("string"), F.lit("/"), s))
     # one row without a segment per page counts the pages of the host
     counts = paths.select("host", F.explode(F.array_append(placed, F.lit(None).cast("string"))).alias("segment")).groupBy("host", "segment").agg(F.count(F.lit(1)).alias("pages"))
-    common = counts.filter(F.col("segment").isNull() | (F.col("pages") >= MIN_PAGES)).groupBy("host").agg(
-        F.max(F.when(F.col("segment").isNull(), F.col("pages"))).alias("total"),
-        F.collect_list(F.when(F.col("segment").isNotNull(), F.struct("segment", "pages"))).alias("found"),
-    )
+    found = scratch.write(counts.filter(F.col("segment").isNull() | (F.col("pages") >= MIN_PAGES)))
+    totals = found.filter(F.col("segment").isNull()).select("host", F.col("pages").alias("total"))
+    # the share comes first: a host keeps at most MAX_DEPTH / MIN_SHARE segments
+    frequent = found.filter(F.col("segment").isNotNull()).join(totals, "host").filter(F.col("pages") >= MIN_SHARE * F.col("total"))
     everywhere = counts.groupBy("segment").agg(F.sum("pages").alias("pages")).filter(F.col("segment").isNull() | (F.col("pages") >= MIN_PAGES))
     # at most MAX_DEPTH / MIN_SHARE segments reach the share, and so the driver
     total = everywhere.filter(F.col("segment").isNull()).select(F.col("pages").alias("total"))
     overall = [r["segment"] for r in everywhere.join(F.broadcast(total), F.col("pages") >= MIN_SHARE * F.col("total")).filter(F.col("segment").isNotNull()).collect()]
-    common = scratch.write(common.select("host", F.filter("found", lambda x: x["pages"] >= MIN_SHARE * F.col("total"))["segment"].alias("_common")))
+    common = scratch.write(frequent.groupBy("host").agg(F.collect_list("segment").alias("_common")))
     shared = F.array(*map(F.lit, sorted(overall))).cast("array<string>")
     joined = paths.join(common, "host", "left").withColumn("_common", F.array_union(F.coalesce("_common", F.array().cast("array<string>")), shared))
     kept = F.transform("_segments", lambda s, i: F.when(F.array_contains("_common", F.concat(i.cast("string"), F.lit("/"), s)), s).otherwise("*"))
