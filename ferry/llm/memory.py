@@ -9,6 +9,13 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 
 
+def release() -> None:
+    """Hand memory that is no longer used back to the system."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only in the GNU C library
+        trim(0)
+
+
 def releasing(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
     """The same task, which hands its memory back to the system when it ends.
 
@@ -21,8 +28,6 @@ def releasing(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iter
         try:
             yield from task(batches)
         finally:
-            pa.default_memory_pool().release_unused()
-            if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only in the GNU C library
-                trim(0)
+            release()
 
     return run

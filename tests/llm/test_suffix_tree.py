@@ -17,7 +17,7 @@ def ending(word):
     return word.rstrip(bytes(c for c in range(33, 127) if not chr(c).isalpha()))[-2:].rjust(2, b"\0")
 
 
-def scores(texts, learned, least, depth, spread):
+def scores(texts, learned, least, depth):
     """Score of every text, and the number of contexts that are kept."""
     words = collections.Counter(w for doc in learned for w in tokens(texts[doc]))
     total = sum(words.values())
@@ -44,7 +44,7 @@ def scores(texts, learned, least, depth, spread):
         found = following[context]
         if context not in kept:
             gain = sum(c * math.log(c / n / chance(context[1:], x)) for x, c in found.items())
-            kept[context] = gain >= suffix_tree.LEAST_GAIN * len(found) or n >= spread
+            kept[context] = gain >= suffix_tree.LEAST_GAIN * len(found)
         return (found[s] + suffix_tree.PRIOR_TOKENS * above) / (n + suffix_tree.PRIOR_TOKENS) if kept[context] else above
 
     result = {}
@@ -60,14 +60,23 @@ def scores(texts, learned, least, depth, spread):
 def test_scores_equal_a_tree_held_whole(spark, sf001, monkeypatch, least, spread):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", (F.col("doc_id") % 3 > 0).alias("learn"))
     texts = {r.doc_id: r.text for r in docs.collect()}
-    wanted, _ = scores(texts, [d for d in texts if d % 3], least, 4, spread)
+    wanted, _ = scores(texts, [d for d in texts if d % 3], least, 4)
     monkeypatch.setattr(suffix_tree, "BLOCK_BYTES", 100_000)  # several ranges
     found = {r.doc_id: r.score for r in suffix_tree.score_texts(docs, "learn", least_count=least, depth=4, spread_count=spread).collect()}
     assert found == pytest.approx(wanted, rel=1e-5)
 
 
+def test_contexts_are_frequent_from_the_same_count_on_in_any_corpus(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
+    for some in (docs.filter("doc_id % 20 = 0"), docs):
+        texts = {r.doc_id: r.text for r in some.collect()}
+        wanted, _ = scores(texts, list(texts), suffix_tree.LEAST_COUNT, suffix_tree.DEPTH)
+        found = {r.doc_id: r.score for r in suffix_tree.score_texts(some.withColumn("learn", F.lit(True)), "learn").collect()}
+        assert found == pytest.approx(wanted, rel=1e-5)
+
+
 def test_more_text_gives_more_contexts(spark, sf001):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
     some = [d for d in texts if d % 10 == 0]
-    kept = [scores(texts, learned, 10, 3, 10**6)[1] for learned in (some, list(texts))]
+    kept = [scores(texts, learned, 10, 3)[1] for learned in (some, list(texts))]
     assert kept[1] > 3 * kept[0]
