@@ -2,11 +2,13 @@
 
 import collections
 import math
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from ferry.llm import suffix_tree
+from ferry.llm.scratch import Scratch
 
 
 def tokens(text):
@@ -80,3 +82,25 @@ def test_more_text_gives_more_contexts(spark, sf001):
     some = [d for d in texts if d % 10 == 0]
     kept = [scores(texts, learned, 10, 3)[1] for learned in (some, list(texts))]
     assert kept[1] > 3 * kept[0]
+
+
+def test_shuffle_files_go_with_their_step(spark, sf001, monkeypatch):
+    disk, write, left = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager(), Scratch.write, []
+
+    def shuffled():
+        files = disk.getAllFiles()
+        return {name for i in range(files.size()) if (name := files.apply(i).getName()).startswith("shuffle_")}
+
+    def watched(scratch, rows, **split):
+        before = shuffled()
+        table = write(scratch, rows, **split)
+        end = time.monotonic() + 5  # Spark deletes them in the background
+        while (found := shuffled() - before) and time.monotonic() < end:
+            time.sleep(0.1)
+        left.append(len(found))
+        return table
+
+    monkeypatch.setattr(Scratch, "write", watched)
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", F.lit(True).alias("learn"))
+    suffix_tree.score_texts(docs, "learn", depth=2)
+    assert left == [0] * 7
