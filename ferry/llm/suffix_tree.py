@@ -195,13 +195,9 @@ SENT = _schema("contexts runs totals logs symbols counts")
 
 
 @dataclass
-class Level:
-    """Contexts of one length in a block: the places in its texts whose context is frequent,
-    in order, and their distinct pairs of context and next symbol, in order."""
+class Pairs:
+    """Contexts of one length in a block: their distinct pairs of context and next symbol, in order."""
 
-    doc: np.ndarray  # of a place: number of the document in the block
-    follows: np.ndarray  # whether the place before is the one listed before
-    pair: np.ndarray  # number of its pair
     context: np.ndarray  # of a pair: number of the context
     symbol: np.ndarray  # number of the next symbol in the block's table
     chance: np.ndarray  # its probability in the longest kept shorter context
@@ -217,28 +213,53 @@ class Level:
         return np.split(order, np.searchsorted(part[order], np.arange(1, ranges)))
 
 
+@dataclass
+class Level(Pairs):
+    """The pairs, and the places in the block's texts whose context is frequent, in order."""
+
+    doc: np.ndarray  # of a place: number of the document in the block
+    follows: np.ndarray  # whether the place before is the one listed before
+    pair: np.ndarray  # number of its pair
+
+
 def _level(doc: np.ndarray, follows: np.ndarray, context: np.ndarray, symbol: np.ndarray, chance: np.ndarray, hashes: np.ndarray, totals: np.ndarray) -> Level:
     """Contexts from what is known of each place; ``chance`` is that of the places' symbols."""
     base = int(symbol.max(initial=0)) + 1
     pairs, pair = np.unique(context.astype(np.int64) * base + symbol, return_inverse=True)
     chances = np.empty(len(pairs), dtype="<f4")
     chances[pair] = chance
-    return Level(doc, follows, pair.astype(np.int32), (pairs // base).astype(np.int32), (pairs % base).astype(np.int32), chances, hashes, totals)
+    return Level((pairs // base).astype(np.int32), (pairs % base).astype(np.int32), chances, hashes, totals, doc, follows, pair.astype(np.int32))
+
+
+def _symbols_before(symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    before = np.roll(symbols, 1)
+    before[np.cumsum(sizes) - sizes] = 0  # a text starts after an end token
+    return before
 
 
 def _first_level(symbols: np.ndarray, sizes: np.ndarray, seen: np.ndarray, chance: np.ndarray, table: np.ndarray, least: int) -> Level:
     """Contexts of one symbol, from all symbols of the texts."""
-    starts = np.cumsum(sizes) - sizes
-    before = np.roll(symbols, 1)
-    before[starts] = 0  # a text starts after an end token
+    before = _symbols_before(symbols, sizes)
     follows = np.ones(len(symbols), dtype=bool)
-    follows[starts] = False
+    follows[np.cumsum(sizes) - sizes] = False
     on = seen[before] >= least
     follows[1:] &= on[:-1]
     doc = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
     return _level(doc[on], follows[on], before[on], symbols[on], chance[symbols[on]], _mix(np.zeros(len(table), np.uint64), table), seen)
 
 
+def _first_pairs(symbols: np.ndarray, sizes: np.ndarray, seen: np.ndarray, chance: np.ndarray, table: np.ndarray, least: int, learned: np.ndarray) -> tuple[Pairs, np.ndarray]:
+    """The pairs of :func:`_first_level` and how often training has them. Without the places,
+    sorting plain numbers is enough, which takes a fraction of the time."""
+    before = _symbols_before(symbols, sizes)
+    on = seen[before] >= least
+    places = np.sort(2 * (before[on].astype(np.int64) * len(table) + symbols[on]) + np.repeat(learned, sizes)[on])
+    starts = np.flatnonzero(np.diff(places >> 1, prepend=-1))
+    context, symbol = np.divmod(places[starts] >> 1, len(table))
+    pairs = Pairs(context.astype(np.int32), symbol.astype(np.int32), chance[symbol], _mix(np.zeros(len(table), np.uint64), table), seen)
+    return pairs, np.add.reduceat(places & 1, starts)
+
+
 def _read_level(head: dict, table: np.ndarray, least: int) -> Level:
     """The contexts that a block's row has."""
     places, sizes, chances, totals = _unpack(head["places"]).astype(np.int32), _unpack(head["sizes"]), _unpack(head["chances"], "<f4"), _unpack(head["totals"], "<i8")
@@ -247,7 +268,17 @@ def _read_level(head: dict, table: np.ndarray, least: int) -> Level:
     runs, follows = _unpack(head["runs"]), np.unpackbits(np.frombuffer(head["follows"], np.uint8), count=len(places)).astype(bool)
     context = np.repeat(np.arange(len(runs), dtype=np.int32), runs)
     doc = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
-    return Level(doc, follows, places, context, _unpack(head["symbols"]).astype(np.int32), chances, np.frombuffer(head["contexts"], np.uint64), totals)
+    return Level(context, _unpack(head["symbols"]).astype(np.int32), chances, np.frombuffer(head["contexts"], np.uint64), totals, doc, follows, places)
+
+
+def _read_pairs(head: dict, table: np.ndarray, least: int) -> tuple[Pairs, np.ndarray]:
+    """The pairs that a block's row has, and how often training has them in this block."""
+    learned = np.frombuffer(head["docs"], DOCUMENT)["train"]
+    if head["contexts"] is None:
+        symbols, sizes = _unpack(head["places"]).astype(np.int32), _unpack(head["sizes"]).astype(np.int64)
+        return _first_pairs(symbols, sizes, _unpack(head["totals"], "<i8"), _unpack(head["chances"], "<f4"), table, least, learned)
+    level = _read_level(head, table, least)
+    return level, np.bincount(level.pair[learned[level.doc]], minlength=len(level.symbol))
 
 
 def _send_pairs(least: int, ranges: int, spread: int, wave: int, waves: int):
@@ -258,20 +289,19 @@ def _send_pairs(least: int, ranges: int, spread: int, wave: int, waves: int):
         for batch in batches:
             for i in range(len(batch)):
                 head = batch.slice(i, 1).to_pylist()[0]
-                table, learned = _unpack(head["table"], "<u8"), np.frombuffer(head["docs"], DOCUMENT)["train"]
-                level = _read_level(head, table, least)
-                counts = np.bincount(level.pair[learned[level.doc]], minlength=len(level.symbol))
-                logs = counts * np.log(level.chance.astype(float))
+                table = _unpack(head["table"], "<u8")
+                pairs, counts = _read_pairs(head, table, least)
+                logs = counts * np.log(pairs.chance.astype(float))
                 rows = []
-                for part, some in enumerate(level.dealt(table, ranges, spread)):
+                for part, some in enumerate(pairs.dealt(table, ranges, spread)):
                     if len(some) and part % waves == wave:
-                        context = level.context[some]
+                        context = pairs.context[some]
                         starts = np.flatnonzero(np.append(True, context[1:] != context[:-1]))
                         own = context[starts]
-                        row = {"contexts": level.hashes[own].tobytes(), "runs": _pack(np.diff(np.append(starts, len(some)))), "totals": _pack(level.totals[own], "<i8")}
-                        row |= {"logs": _pack(np.add.reduceat(logs[some], starts), "<f8"), "symbols": _pack(table[level.symbol[some]], "<u8"), "counts": _pack(counts[some])}
+                        row = {"contexts": pairs.hashes[own].tobytes(), "runs": _pack(np.diff(np.append(starts, len(some)))), "totals": _pack(pairs.totals[own], "<i8")}
+                        row |= {"logs": _pack(np.add.reduceat(logs[some], starts), "<f8"), "symbols": _pack(table[pairs.symbol[some]], "<u8"), "counts": _pack(counts[some])}
                         rows.append({"part": part, "block": head["block"]} | row)
-                del level, counts, logs
+                del pairs, counts, logs
                 yield pa.RecordBatch.from_pylist(rows, SENT)
 
     return releasing(send)

@@ -4,6 +4,7 @@ import collections
 import math
 import time
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -104,3 +105,14 @@ def test_shuffle_files_go_with_their_step(spark, sf001, monkeypatch):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", F.lit(True).alias("learn"))
     suffix_tree.score_texts(docs, "learn", depth=2)
     assert left == [0] * 7
+
+
+@pytest.mark.parametrize("least", [1, 60, 1000])
+def test_pairs_are_the_same_with_and_without_places(least):
+    sizes, learned = np.array([1, 40, 1, 300, 2]), np.array([True, False, False, True, True])
+    symbols = np.random.default_rng(1).integers(0, 9, sizes.sum()).astype(np.int32)
+    texts = symbols, sizes, np.arange(9) * 20, np.linspace(0.1, 0.2, 9, dtype="<f4"), np.arange(9, dtype=np.uint64) * 3, least
+    level, (pairs, counts) = suffix_tree._first_level(*texts), suffix_tree._first_pairs(*texts, learned)
+    for name in ("context", "symbol", "chance", "totals"):
+        assert getattr(pairs, name).tolist() == getattr(level, name).tolist()
+    assert counts.tolist() == np.bincount(level.pair[learned[level.doc]], minlength=len(level.symbol)).tolist()
