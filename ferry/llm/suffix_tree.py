@@ -14,7 +14,8 @@ The tree grows with the corpus, so no task and no driver ever holds it. Document
 packed into blocks. A block sends its distinct words, and then for each depth its distinct
 pairs of context and next symbol, to ranges of hashes, where they are summed over all
 blocks and judged; it gets back what concerns its own. Only places whose context is
-frequent go one symbol deeper. The next symbols of a very frequent context are dealt over
+frequent go one symbol deeper: a frequent pair is a context of the next depth and gets a number
+there, which takes less storage and traffic than a hash as contexts get many. The next symbols of a very frequent context are dealt over
 all ranges (:data:`SPREAD_COUNT`), whose parts of the test are added up.
 
 Each step goes over the ranges or blocks in waves (:data:`WAVES`). What a wave has read and
@@ -86,13 +87,22 @@ def _unpack(data: bytes, kind: str = "<u4") -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
+def _pack_rising(values: np.ndarray) -> bytes:
+    """Numbers that mostly rise, as steps from one to the next, which are small."""
+    return _pack(np.diff(values, prepend=0), "<i8")
+
+
+def _unpack_rising(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpack(data, "<i8"))
+
+
 def _unpack_all(column: pa.ChunkedArray, kind: str = "<u4") -> list[np.ndarray]:
     return [_unpack(data, kind) for data in column.to_pylist()]
 
 
-def _mix(context: np.ndarray, symbol: np.ndarray) -> np.ndarray:
-    """Hashes of contexts that go on with a symbol."""
-    mixed = (context ^ (context >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + symbol
+def _mix(start: np.ndarray, number: np.ndarray) -> np.ndarray:
+    """Hashes that go on with a number."""
+    mixed = (start ^ (start >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + number
     mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     return mixed ^ (mixed >> np.uint64(32))
 
@@ -198,15 +208,16 @@ SENT = _schema("contexts runs totals logs symbols counts")
 class Pairs:
     """Contexts of one length in a block: their distinct pairs of context and next symbol, in order."""
 
-    context: np.ndarray  # of a pair: number of the context
+    context: np.ndarray  # of a pair: position of the context
     symbol: np.ndarray  # number of the next symbol in the block's table
     chance: np.ndarray  # its probability in the longest kept shorter context
-    hashes: np.ndarray  # of a context
+    numbers: np.ndarray  # of a context, the same in all blocks
     totals: np.ndarray  # training tokens in this context
 
     def dealt(self, table: np.ndarray, ranges: int, spread: int) -> list[np.ndarray]:
         """The pairs that each hash range gets."""
-        home, hot = self.hashes[self.context], self.totals[self.context] >= spread
+        hashes = _mix(np.zeros(len(self.numbers), np.uint64), self.numbers.astype(np.uint64))
+        home, hot = hashes[self.context], self.totals[self.context] >= spread
         home[hot] = _mix(home[hot], table[self.symbol[hot]])
         part = np.minimum(home // np.uint64(2**64 // ranges), np.uint64(ranges - 1)).astype(np.int32)
         order = np.argsort(part, kind="stable")
@@ -222,13 +233,13 @@ class Level(Pairs):
     pair: np.ndarray  # number of its pair
 
 
-def _level(doc: np.ndarray, follows: np.ndarray, context: np.ndarray, symbol: np.ndarray, chance: np.ndarray, hashes: np.ndarray, totals: np.ndarray) -> Level:
+def _level(doc: np.ndarray, follows: np.ndarray, context: np.ndarray, symbol: np.ndarray, chance: np.ndarray, numbers: np.ndarray, totals: np.ndarray) -> Level:
     """Contexts from what is known of each place; ``chance`` is that of the places' symbols."""
     base = int(symbol.max(initial=0)) + 1
     pairs, pair = np.unique(context.astype(np.int64) * base + symbol, return_inverse=True)
     chances = np.empty(len(pairs), dtype="<f4")
     chances[pair] = chance
-    return Level((pairs // base).astype(np.int32), (pairs % base).astype(np.int32), chances, hashes, totals, doc, follows, pair.astype(np.int32))
+    return Level((pairs // base).astype(np.int32), (pairs % base).astype(np.int32), chances, numbers, totals, doc, follows, pair.astype(np.int32))
 
 
 def _symbols_before(symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -245,7 +256,7 @@ def _first_level(symbols: np.ndarray, sizes: np.ndarray, seen: np.ndarray, chanc
     on = seen[before] >= least
     follows[1:] &= on[:-1]
     doc = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
-    return _level(doc[on], follows[on], before[on], symbols[on], chance[symbols[on]], _mix(np.zeros(len(table), np.uint64), table), seen)
+    return _level(doc[on], follows[on], before[on], symbols[on], chance[symbols[on]], table.astype(np.int64), seen)
 
 
 def _first_pairs(symbols: np.ndarray, sizes: np.ndarray, seen: np.ndarray, chance: np.ndarray, table: np.ndarray, least: int, learned: np.ndarray) -> tuple[Pairs, np.ndarray]:
@@ -256,7 +267,7 @@ def _first_pairs(symbols: np.ndarray, sizes: np.ndarray, seen: np.ndarray, chanc
     places = np.sort(2 * (before[on].astype(np.int64) * len(table) + symbols[on]) + np.repeat(learned, sizes)[on])
     starts = np.flatnonzero(np.diff(places >> 1, prepend=-1))
     context, symbol = np.divmod(places[starts] >> 1, len(table))
-    pairs = Pairs(context.astype(np.int32), symbol.astype(np.int32), chance[symbol], _mix(np.zeros(len(table), np.uint64), table), seen)
+    pairs = Pairs(context.astype(np.int32), symbol.astype(np.int32), chance[symbol], table.astype(np.int64), seen)
     return pairs, np.add.reduceat(places & 1, starts)
 
 
@@ -268,7 +279,7 @@ def _read_level(head: dict, table: np.ndarray, least: int) -> Level:
     runs, follows = _unpack(head["runs"]), np.unpackbits(np.frombuffer(head["follows"], np.uint8), count=len(places)).astype(bool)
     context = np.repeat(np.arange(len(runs), dtype=np.int32), runs)
     doc = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
-    return Level(context, _unpack(head["symbols"]).astype(np.int32), chances, np.frombuffer(head["contexts"], np.uint64), totals, doc, follows, places)
+    return Level(context, _unpack(head["symbols"]).astype(np.int32), chances, _unpack_rising(head["contexts"]), totals, doc, follows, places)
 
 
 def _read_pairs(head: dict, table: np.ndarray, least: int) -> tuple[Pairs, np.ndarray]:
@@ -298,7 +309,7 @@ def _send_pairs(least: int, ranges: int, spread: int, wave: int, waves: int):
                         context = pairs.context[some]
                         starts = np.flatnonzero(np.append(True, context[1:] != context[:-1]))
                         own = context[starts]
-                        row = {"contexts": pairs.hashes[own].tobytes(), "runs": _pack(np.diff(np.append(starts, len(some)))), "totals": _pack(pairs.totals[own], "<i8")}
+                        row = {"contexts": _pack_rising(pairs.numbers[own]), "runs": _pack(np.diff(np.append(starts, len(some)))), "totals": _pack(pairs.totals[own], "<i8")}
                         row |= {"logs": _pack(np.add.reduceat(logs[some], starts), "<f8"), "symbols": _pack(table[pairs.symbol[some]], "<u8"), "counts": _pack(counts[some])}
                         rows.append({"part": part, "block": head["block"]} | row)
                 del pairs, counts, logs
@@ -344,13 +355,14 @@ def _first_state(least: int, total: int, types: int, rare_tokens: np.ndarray, ra
     return _releasing(read)
 
 
-def _judge_contexts(spread: int):
-    """Of one hash range: for the blocks' pairs, twice their number in training, plus one
-    if their context is kept. Of very frequent contexts, the range's part of the test."""
+def _judge_contexts(least: int, ranges: int, spread: int):
+    """Of one hash range: for the blocks' pairs, twice their count in training, plus one if
+    their context is kept, and numbers for the frequent ones, which are the contexts of the
+    next depth. Of very frequent contexts, the range's part of the test."""
 
     def judge(rows: pa.Table) -> pa.Table:
         runs = _unpack_all(rows["runs"])
-        hashes, first, context = np.unique(np.concatenate([np.frombuffer(c, np.uint64) for c in rows["contexts"].to_pylist()]), return_index=True, return_inverse=True)
+        found, first, context = np.unique(np.concatenate([_unpack_rising(c) for c in rows["contexts"].to_pylist()]), return_index=True, return_inverse=True)
         total = np.concatenate(_unpack_all(rows["totals"], "<i8"))[first]
         logs = np.bincount(context, weights=np.concatenate(_unpack_all(rows["logs"], "<f8")))
         symbols, symbol = np.unique(np.concatenate(_unpack_all(rows["symbols"], "<u8")), return_inverse=True)
@@ -359,14 +371,17 @@ def _judge_contexts(spread: int):
         owner = pairs // len(symbols)
         some = seen > 0
         gains = seen[some] * np.log(seen[some] / total[owner[some]])
-        gain, following = (np.bincount(owner[some], weights=w, minlength=len(hashes)) for w in (gains, None))
+        gain, following = (np.bincount(owner[some], weights=w, minlength=len(found)) for w in (gains, None))
         gain -= logs
         hot = total >= spread
         kept = (gain >= LEAST_GAIN * following) & ~hot
-        answers = np.split((2 * seen + kept[owner])[back], np.cumsum([n.sum() for n in runs])[:-1])
-        found = pa.table({"block": rows["block"], "part": rows["part"], "counts": pa.array([_pack(a, "<i8") for a in answers], pa.binary())})
-        parts = pa.table({"context": hashes[hot].view(np.int64), "gain": gain[hot] - LEAST_GAIN * following[hot]})
-        return pa.concat_tables([found, parts], promote_options="default").select(["block", "part", "counts", "context", "gain"])
+        answers, often = 2 * seen + kept[owner], seen >= least
+        numbers = (np.cumsum(often) - 1) * ranges + rows["part"][0].as_py()
+        own = np.split(back, np.cumsum([n.sum() for n in runs])[:-1])
+        replies = {"counts": [_pack(answers[o], "<i8") for o in own], "numbers": [_pack_rising(numbers[o[often[o]]]) for o in own]}
+        replies = pa.table({"block": rows["block"], "part": rows["part"]} | {n: pa.array(r, pa.binary()) for n, r in replies.items()})
+        parts = pa.table({"context": found[hot], "gain": gain[hot] - LEAST_GAIN * following[hot]})
+        return pa.concat_tables([replies, parts], promote_options="default").select(["block", "part", "counts", "numbers", "context", "gain"])
 
     return _releasing(judge)
 
@@ -379,12 +394,13 @@ def _next_state(least: int, ranges: int, spread: int, hot: np.ndarray, last: boo
         head = rows.filter(pc.equal(rows["part"], -1)).to_pylist()[0]
         if head["places"] is None:  # no place is followed any more
             return pa.Table.from_pylist([{n: head[n] for n in ("part", "block", "docs")}], STATE)
-        parts = rows.filter(pc.not_equal(rows["part"], -1)).select(["part", "counts"]).sort_by("part")
+        parts = rows.filter(pc.not_equal(rows["part"], -1)).select(["part", "counts", "numbers"]).sort_by("part")
         docs, table = np.frombuffer(head["docs"], DOCUMENT).copy(), _unpack(head["table"], "<u8")
         level = _read_level(head, table, least)
         answers = np.zeros(len(level.symbol), dtype=np.int64)
-        answers[np.concatenate(level.dealt(table, ranges, spread))] = np.concatenate([answers[:0], *_unpack_all(parts["counts"], "<i8")])
-        seen, kept = answers >> 1, ((answers & 1) > 0) | np.isin(level.hashes, hot)[level.context]
+        sent = np.concatenate(level.dealt(table, ranges, spread))
+        answers[sent] = np.concatenate([answers[:0], *_unpack_all(parts["counts"], "<i8")])
+        seen, kept = answers >> 1, ((answers & 1) > 0) | np.isin(level.numbers, hot)[level.context]
         former = level.chance.astype(float)
         chance = np.where(kept, (seen + PRIOR_TOKENS * former) / (level.totals[level.context] + PRIOR_TOKENS), former)
         docs["score"] += np.bincount(level.doc, weights=np.log10(chance / former)[level.pair], minlength=len(docs))
@@ -397,15 +413,18 @@ def _next_state(least: int, ranges: int, spread: int, hot: np.ndarray, last: boo
         follows = level.follows
         follows[1:] &= on[:-1]
         before = level.pair[np.flatnonzero(on) - 1]
-        used = np.zeros(len(seen), dtype=bool)
+        numbers, used = np.full(len(seen), -1), np.zeros(len(seen), dtype=bool)
+        numbers[sent[seen[sent] >= least]] = np.concatenate([_unpack_rising(n) for n in parts["numbers"].to_pylist()])
         used[before] = True
-        context = (np.cumsum(used, dtype=np.int32) - 1)[before]
+        contexts = np.flatnonzero(used)
+        contexts = contexts[np.argsort(numbers[contexts])]
+        position = np.empty(len(seen), dtype=np.int32)
+        position[contexts] = np.arange(len(contexts))
         pair = level.pair[on]
-        hashes = _mix(level.hashes[level.context[used]], table[level.symbol[used]])
-        deeper = _level(level.doc[on], follows[on], context, level.symbol[pair], chance[pair], hashes, seen[used])
+        deeper = _level(level.doc[on], follows[on], position[before], level.symbol[pair], chance[pair], numbers[contexts], seen[contexts])
         state |= {"table": head["table"], "places": _pack(deeper.pair), "sizes": _pack(np.bincount(deeper.doc, minlength=len(docs)))}
         state |= {"follows": np.packbits(deeper.follows).tobytes(), "symbols": _pack(deeper.symbol), "chances": _pack(deeper.chance, "<f4")}
-        state |= {"contexts": hashes.tobytes(), "runs": _pack(np.bincount(deeper.context, minlength=len(hashes))), "totals": _pack(deeper.totals, "<i8")}
+        state |= {"contexts": _pack_rising(deeper.numbers), "runs": _pack(np.bincount(deeper.context, minlength=len(contexts))), "totals": _pack(deeper.totals, "<i8")}
         return pa.Table.from_pylist([state], STATE)
 
     return _releasing(read)
@@ -479,13 +498,13 @@ def score_texts(
         followed = union([state for _, state in states]).filter("places is not null")
         if followed.select("block").isEmpty():
             break
-        scratch, judge = Scratch(spark, "suffix-tree-contexts"), _judge_contexts(spread_count)
+        scratch, judge = Scratch(spark, "suffix-tree-contexts"), _judge_contexts(least_count, ranges, spread_count)
         sent = [followed.mapInArrow(_send_pairs(least_count, ranges, spread_count, i, waves), _sql(SENT)) for i in range(waves)]
-        judged = union([scratch.write_last(s.groupBy("part").applyInArrow(judge, "block long, part long, counts binary, context long, gain double")) for s in sent])
+        judged = union([scratch.write_last(s.groupBy("part").applyInArrow(judge, "block long, part long, counts binary, numbers binary, context long, gain double")) for s in sent])
         # one context for each spread_count training tokens at most
         hot = judged.filter("context is not null").groupBy("context").agg(F.sum("gain").alias("gain")).filter("gain >= 0").collect()
-        hot = np.array([row["context"] for row in hot], dtype=np.int64).view(np.uint64)
-        answers = judged.filter("block is not null").select("block", "part", "counts")
+        hot = np.array([row["context"] for row in hot], dtype=np.int64)
+        answers = judged.filter("block is not null").select("block", "part", "counts", "numbers")
         deeper = _next_state(least_count, ranges, spread_count, hot, length == depth)
         for i, (used, state) in enumerate(states):
             states[i] = answered(state, answers, i, deeper)

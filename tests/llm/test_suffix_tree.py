@@ -116,3 +116,20 @@ def test_pairs_are_the_same_with_and_without_places(least):
     for name in ("context", "symbol", "chance", "totals"):
         assert getattr(pairs, name).tolist() == getattr(level, name).tolist()
     assert counts.tolist() == np.bincount(level.pair[learned[level.doc]], minlength=len(level.symbol)).tolist()
+
+
+def test_contexts_take_less_than_a_hash_each(spark, sf001, monkeypatch):
+    write, taken, contexts = Scratch.write, [], []
+
+    def watched(scratch, rows, **split):
+        table = write(scratch, rows, **split)
+        if "contexts" in table.columns:
+            for row in table.filter("contexts is not null").select("contexts", "runs").collect():
+                taken.append(len(row["contexts"]))
+                contexts.append(len(suffix_tree._unpack(row["runs"])))
+        return table
+
+    monkeypatch.setattr(Scratch, "write", watched)
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", F.lit(True).alias("learn"))
+    suffix_tree.score_texts(docs, "learn", least_count=5, depth=3)
+    assert 0 < sum(taken) < 4 * sum(contexts)
