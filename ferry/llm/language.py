Language: count words without punctuation, and sum a text's counts at once

Symptom: finding the language of texts (op1_language_id) takes most of its time in Python, far more than the reading and splitting of the texts.
Evidence: over half of that time goes into parsing words that a task has not seen yet, and about a third of these differ from known ones only in the punctuation around them. Another fifth goes into collecting each text's counts from lists.
Fix: texts are split into their runs of letters, so a word is parsed once whatever stands around it. The counts are kept as plain numbers, from which a text's are summed in one step. Languages and scores stay the same.
Effect: at 0.6 GB of input CPU 796 -> 479 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 58 -> 33 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5231 -> 3796 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 18.13 GB, longest task 136 -> 82 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 357 -> 248 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 26 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -7,7 +7,7 @@ normalised to bits per character (phrases times the bits that point into the sam
 over the text's length), and the language with the lowest value wins.
 
 Only letters are parsed, and phrases end at word boundaries, so a text's count is the sum over its words and a
-task parses each distinct word once, whatever its length or the text's.
+task parses each distinct word once, whatever its length, the text's or the punctuation around it.
 
 The automata come from a bounded sample: per language the texts with the smallest
 hash in each of :data:`SAMPLE_TEXTS` hash ranges, from which words are taken up to
@@ -23,6 +23,7 @@ sorts first. A column already named like a result column is replaced.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -93,6 +94,23 @@ class SuffixAutomaton:
         return count + (state != 0)
 
 
+class PhraseTable(dict[str, int]):
+    """Rows of ``counts`` by word: its phrases in each language, counted when it is first asked for."""
+
+    def __init__(self, automata: list[SuffixAutomaton]):
+        super().__init__()
+        self._automata, self._phrases = automata, array("q")
+
+    def __missing__(self, word: str) -> int:
+        self._phrases.extend([a.phrases(f" {word} ") for a in self._automata])
+        self[word] = row = len(self)
+        return row
+
+    @property
+    def counts(self) -> np.ndarray:
+        return np.asarray(self._phrases).reshape(-1, len(self._automata))
+
+
 def sample_texts(labelled: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, str]:
     """Sample text per language: lower-cased words separated by single spaces."""
     known = labelled.filter(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(
@@ -124,28 +142,20 @@ def identify(docs: DataFrame, samples: dict[str, str], text: str = "text") -> Da
         names = [name for name, _ in shared.value]
         bits = np.array([np.log2(len(sample) + 1) for _, sample in shared.value])
         automata = [SuffixAutomaton(sample) for _, sample in shared.value]
-        table: dict[str, int] = {}
-        rows: list[list[int]] = []
+        table = PhraseTable(automata)
         for texts in batches:
             langs, scores = [], []
             for value in texts:
                 whole = (value.as_py() or "").lower()
-                if not names or not _LETTERS.search(whole):
+                words = _LETTERS.findall(whole)
+                if not names or not words:
                     langs.append(UNKNOWN)
                     scores.append(0.0)
                     continue
-                words = whole.split()
-                new = set(words).difference(table)
-                if len(table) + len(new) > TABLE_WORDS:
-                    table.clear()
-                    rows.clear()
-                    new = set(words)
-                for word in new:
-                    table[word], runs = len(rows), _LETTERS.findall(word)
-                    rows.append([sum(a.phrases(f" {run} ") for run in runs) for a in automata])
+                if len(table) + len(words) > TABLE_WORDS and len(table) + len(set(words).difference(table)) > TABLE_WORDS:
+                    table = PhraseTable(automata)
                 used = np.fromiter(map(table.__getitem__, words), dtype=np.int64, count=len(words))
-                distinct, times = np.unique(used, return_counts=True)
-                cost = bits * (times @ np.array([rows[i] for i in distinct.tolist()])) / len(whole)
+                cost = bits * table.counts[used].sum(axis=0) / len(whole)
                 best, *rest = np.argsort(cost, kind="stable").tolist()
                 langs.append(names[best])
                 scores.append(float(cost[rest[0]] / (cost[best] + cost[rest[0]])) if rest else 1.0)
